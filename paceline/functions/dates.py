@@ -73,29 +73,50 @@ def clean_dates(text: Column | str, received_at: Column | str) -> Column:
     )
 
 
-def local_timestamp(text: Column | str) -> Column:
-    """Local wall-clock time written in an ISO text, whole seconds, offset not applied."""
+def iso_parts(text: Column | str) -> Column:
+    """The groups of a landed ISO time as an array of texts, or null when the text does not match.
+
+    One regular-expression replacement extracts every group at once:
+    [year, month, day, hour, minute, second, offset sign, offset hours, offset minutes];
+    absent groups are empty texts.
+    """
     t = col_of(text)
     p = ISO_LOCAL_PATTERN
-    matched = t.rlike(p)
-    ts = _checked_timestamp(
-        _int_group(t, p, 1),
-        _int_group(t, p, 2),
-        _int_group(t, p, 3),
-        F.coalesce(_int_group(t, p, 4), F.lit(0)),
-        F.coalesce(_int_group(t, p, 5), F.lit(0)),
-        F.coalesce(_int_group(t, p, 6), F.lit(0)),
+    return F.when(t.rlike(p), F.split(F.regexp_replace(t, p, "$1,$2,$3,$4,$5,$6,$8,$9,$10"), ","))
+
+
+def _part(parts: Column, idx: int) -> Column:
+    return F.nullif(F.get(parts, idx), F.lit("")).cast("int")
+
+
+def timestamp_of_parts(parts: Column) -> Column:
+    """Local wall-clock time from ISO parts, whole seconds; null for an impossible date or time."""
+    zero = F.lit(0)
+    return _checked_timestamp(
+        _part(parts, 0),
+        _part(parts, 1),
+        _part(parts, 2),
+        F.coalesce(_part(parts, 3), zero),
+        F.coalesce(_part(parts, 4), zero),
+        F.coalesce(_part(parts, 5), zero),
     )
-    return F.when(matched, ts)
+
+
+def offset_of_parts(parts: Column) -> Column:
+    """Written offset in minutes from ISO parts: 0 for 'Z' or none."""
+    sign = F.when(F.get(parts, 6) == "-", F.lit(-1)).otherwise(F.lit(1))
+    return (sign * F.coalesce(_part(parts, 7) * 60 + _part(parts, 8), F.lit(0))).cast("int")
+
+
+def local_timestamp(text: Column | str) -> Column:
+    """Local wall-clock time written in an ISO text, whole seconds, offset not applied."""
+    return timestamp_of_parts(iso_parts(text))
 
 
 def utc_offset_minutes(text: Column | str) -> Column:
     """The offset written in an ISO text in minutes: 0 for 'Z' or none; null if the text is not a valid time."""
-    t = col_of(text)
-    p = ISO_LOCAL_PATTERN
-    sign = F.when(_group(t, p, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.coalesce(_int_group(t, p, 9) * 60 + _int_group(t, p, 10), F.lit(0))
-    return F.when(local_timestamp(t).isNotNull(), (sign * minutes).cast("int"))
+    parts = iso_parts(text)
+    return F.when(timestamp_of_parts(parts).isNotNull(), offset_of_parts(parts))
 
 
 def minus_minutes(ts: Column | str, minutes: Column | str) -> Column:

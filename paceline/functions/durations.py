@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paceline.functions.numbers import col_of, decimal_value, is_finite, strip_space, unicode_digits_to_ascii
+from paceline.functions.numbers import col_of, decimal_value, strip_space, unicode_digits_to_ascii
 
 SECONDS_PER_DAY = 86400
 
@@ -46,14 +46,18 @@ def clean_durations(text: Column | str) -> Column:
     return F.when(ok, h * 3600 + m * 60 + s).cast("int")
 
 
+def whole_seconds_of(d: Column) -> Column:
+    """Floor of a parsed second count in [0, 86400), else null (NaN sorts above every number)."""
+    return F.when((d >= 0) & (d < SECONDS_PER_DAY), F.floor(d).cast("int"))
+
+
 def whole_seconds(text: Column | str) -> Column:
     """Floor of a landed second count in [0, 86400); null when not such a number.
 
     ``'1815.9'`` gives 1815 and ``'0.5'`` gives 0; negatives, NaN, infinities
     and 86400 or more give null.
     """
-    d = decimal_value(text)
-    return F.when(is_finite(d) & (d >= 0) & (d < SECONDS_PER_DAY), F.floor(d).cast("int"))
+    return whole_seconds_of(decimal_value(text))
 
 
 def hms_text(seconds: Column | str) -> Column:

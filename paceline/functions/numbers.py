@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), an optional exponent; or NaN / Inf / Infinity in any case.
 DECIMAL_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
-NAN_PATTERN = r"^[+-]?(?i:nan)$"
 # An integer: optional sign and ASCII digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Unicode white space at either end of a text.
@@ -55,33 +54,43 @@ def strip_space(c: Column | str) -> Column:
 
 
 def is_finite(d: Column) -> Column:
-    return ~F.isnan(d) & (d != F.lit(POS_INF)) & (d != F.lit(NEG_INF))
+    """True for finite doubles; NaN sorts above infinity in Spark, so one comparison suffices."""
+    return F.abs(d) < F.lit(POS_INF)
 
 
 def decimal_value(c: Column | str) -> Column:
-    """The double a decimal text denotes, NaN and infinities included; null if not a number."""
+    """The double a decimal text denotes, NaN and infinities included; null if not a number.
+
+    Spark's cast reads every grammatical text except a signed NaN, which is the
+    only case the fallback to NaN covers.
+    """
     text = col_of(c)
-    return (
-        F.when(text.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    )
+    return F.when(text.rlike(DECIMAL_PATTERN), F.coalesce(text.try_cast("double"), F.lit(float("nan"))))
+
+
+def finite_value(d: Column) -> Column:
+    """A parsed double when finite, else null."""
+    return F.when(is_finite(d), d)
 
 
 def finite_decimal(c: Column | str) -> Column:
     """The value of a decimal text when it is a finite number, else null."""
-    d = decimal_value(c)
-    return F.when(is_finite(d), d)
+    return finite_value(decimal_value(c))
 
 
-def integral_value(c: Column | str) -> Column:
-    """An INT from a decimal text whose value is a whole number in INT range ('145.0' is 145)."""
-    d = finite_decimal(c)
+def integral_of(d: Column) -> Column:
+    """An INT from a parsed double that is a whole number in INT range, else null."""
     return F.when(
-        (d == F.floor(d)) & (d >= F.lit(INT_MIN)) & (d <= F.lit(INT_MAX)),
+        is_finite(d) & (d == F.floor(d)) & (d >= F.lit(INT_MIN)) & (d <= F.lit(INT_MAX)),
         d.cast("int"),
     )
 
 
+def integral_value(c: Column | str) -> Column:
+    """An INT from a decimal text whose value is a whole number in INT range ('145.0' is 145)."""
+    return integral_of(decimal_value(c))
+
+
 def integer_text_value(c: Column | str) -> Column:
     """A BIGINT from a plain integer text (sign and ASCII digits); null otherwise or on overflow."""
     text = col_of(c)

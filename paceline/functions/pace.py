@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paceline.functions.numbers import col_of, finite_decimal, is_finite
+from paceline.functions.numbers import col_of, decimal_value, is_finite
 
 # Miles per kilometre, as used by the feed conversion.
 MILES_PER_KM = 0.621371
@@ -29,7 +29,12 @@ def derive_pace(duration_s: Column | str, distance_miles: Column | str) -> Colum
     return F.floor(pace_quotient(duration_s, distance_miles)).try_cast("int")
 
 
+def miles_of(d: Column) -> Column:
+    """Miles from a parsed landed distance: above 1000 it is metres, otherwise kilometres."""
+    scale = F.when(d > METRE_THRESHOLD, F.lit(1000.0)).otherwise(F.lit(1.0))
+    return F.when(is_finite(d), d / scale * MILES_PER_KM)
+
+
 def distance_to_miles(text: Column | str) -> Column:
-    """Miles from a landed distance: above 1000 it is metres, otherwise kilometres."""
-    d = finite_decimal(text)
-    return F.when(d > METRE_THRESHOLD, d / 1000).otherwise(d) * MILES_PER_KM
+    """Miles from a landed distance text; null unless a finite number."""
+    return miles_of(decimal_value(text))

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline import schemas
-from paceline.functions.dates import epoch_seconds_ntz, local_timestamp, utc_offset_minutes
-from paceline.functions.durations import whole_seconds
-from paceline.functions.numbers import decimal_value, finite_decimal, integer_text_value, integral_value, is_finite
-from paceline.functions.pace import MAX_PACE_S, derive_pace, distance_to_miles, pace_quotient
+from paceline.functions.dates import epoch_seconds_ntz, iso_parts, offset_of_parts, timestamp_of_parts
+from paceline.functions.durations import whole_seconds_of
+from paceline.functions.numbers import decimal_value, integer_text_value, integral_of, is_finite
+from paceline.functions.pace import MAX_PACE_S, derive_pace, miles_of, pace_quotient
+from paceline.operators.staging import with_computed_columns
 from paceline.operators.validate import MAX_SPLIT_S
 
 # Integer-valued run columns and the feed fields they come from.
@@ -41,47 +42,60 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def _missing_number(text: Column) -> Column:
-    """Null, empty or numerically zero."""
-    return _blank(text) | (decimal_value(text) == 0)
+def with_start_times(feed: DataFrame) -> DataFrame:
+    """Adds ``_ts`` (local wall-clock start) and ``_offset_min`` (written offset) to landed records."""
+    staged = with_computed_columns(feed, {"_iso": iso_parts("startDateTimeLocal")})
+    timed = with_computed_columns(staged, {"_ts": timestamp_of_parts(F.col("_iso"))})
+    return timed.withColumn("_offset_min", F.when(F.col("_ts").isNotNull(), offset_of_parts(F.col("_iso")))).drop(
+        "_iso"
+    )
+
+
+def _parsed_feed(feed: DataFrame) -> DataFrame:
+    """Each number field parsed once (``_v_<field>``), then the derived typed values.
+
+    Staging keeps every regular expression evaluated once per record; later
+    expressions refer to the parsed columns instead of repeating the parse.
+    """
+    number_fields = ["duration", "distance", "temperature", *FEED_INTEGER_FIELDS.values()]
+    parsed = {f"_v_{f}": decimal_value(f) for f in number_fields}
+    parsed["_activity_id"] = integer_text_value("activityId")
+    staged = with_computed_columns(with_start_times(feed), parsed)
+    derived = {
+        "_duration_s": whole_seconds_of(F.col("_v_duration")),
+        "_distance_miles": miles_of(F.col("_v_distance")),
+    }
+    for col, src in FEED_INTEGER_FIELDS.items():
+        derived[f"_i_{col}"] = integral_of(F.col(f"_v_{src}"))
+    return with_computed_columns(staged, derived)
 
 
 def feed_reject_reason() -> Column:
-    """First failing feed rule, in the parser's order, for a record with parsed helper columns."""
-    start = F.col("startDateTimeLocal")
-    duration = F.col("duration")
-    distance = F.col("distance")
-    dist_value = decimal_value(distance)
-    bad_field = F.lit(False)
-    for source in FEED_INTEGER_FIELDS.values():
-        bad_field = bad_field | (F.col(source).isNotNull() & integral_value(source).isNull())
-    bad_field = bad_field | (F.col("temperature").isNotNull() & decimal_value("temperature").isNull())
+    """First failing feed rule, in the parser's order, over the parsed columns of ``_parsed_feed``."""
+    dist = F.col("_v_distance")
+    bad_field = F.col("temperature").isNotNull() & F.col("_v_temperature").isNull()
+    for col, src in FEED_INTEGER_FIELDS.items():
+        bad_field = bad_field | (F.col(src).isNotNull() & F.col(f"_i_{col}").isNull())
     return (
-        F.when(_blank(start), F.lit("missing_date"))
+        F.when(_blank(F.col("startDateTimeLocal")), F.lit("missing_date"))
         .when(F.col("_ts").isNull(), F.lit("bad_date"))
-        .when(_missing_number(duration), F.lit("missing_duration"))
+        .when(_blank(F.col("duration")) | (F.col("_v_duration") == 0), F.lit("missing_duration"))
         .when(F.col("_duration_s").isNull(), F.lit("bad_duration"))
-        .when(_missing_number(distance), F.lit("missing_distance"))
-        .when(dist_value.isNull() | ~is_finite(dist_value) | (dist_value < 0), F.lit("bad_distance"))
+        .when(_blank(F.col("distance")) | (dist == 0), F.lit("missing_distance"))
+        .when(dist.isNull() | ~is_finite(dist) | (dist < 0), F.lit("bad_distance"))
         .when(bad_field, F.lit("bad_field"))
         .when(pace_quotient("_duration_s", "_distance_miles") >= MAX_PACE_S, F.lit("bad_pace"))
         .when(F.col("_activity_id").isNull() | (F.col("_activity_id") == 0), F.lit("missing_id"))
     )
 
 
-def normalize_feed(feed: DataFrame) -> DataFrame:
+def normalize_feed(feed: DataFrame, keep_columns: tuple[str, ...] = ()) -> DataFrame:
     """Each landed summary (one per ``ingest_seq``) as a typed run or a reject reason.
 
-    Rejected rows keep only ``ingest_seq``, ``athlete_id`` and ``reject_reason``.
+    Rejected rows keep only ``ingest_seq``, ``athlete_id`` and ``reject_reason``
+    (plus any ``keep_columns`` passed through unchanged, such as ``landed_at``).
     """
-    parsed = feed.select(
-        "*",
-        local_timestamp("startDateTimeLocal").alias("_ts"),
-        whole_seconds("duration").alias("_duration_s"),
-        distance_to_miles("distance").alias("_distance_miles"),
-        integer_text_value("activityId").alias("_activity_id"),
-    )
-    judged = parsed.withColumn("reject_reason", feed_reject_reason())
+    judged = _parsed_feed(feed).withColumn("reject_reason", feed_reject_reason())
     ok = F.col("reject_reason").isNull()
 
     def keep(c: Column) -> Column:
@@ -94,17 +108,18 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
         "duration_s": keep(F.col("_duration_s")),
         "distance_miles": keep(F.col("_distance_miles")),
         "pace_s": keep(derive_pace("_duration_s", "_distance_miles")),
-        "temperature": keep(decimal_value("temperature")),
+        "temperature": keep(F.col("_v_temperature")),
         "weather_type": keep(F.col("weatherType")),
     }
-    for column, source in FEED_INTEGER_FIELDS.items():
-        typed[column] = keep(integral_value(source))
+    for column in FEED_INTEGER_FIELDS:
+        typed[column] = keep(F.col(f"_i_{column}"))
     return judged.select(
         "ingest_seq",
         typed["activity_id"].alias("activity_id"),
         "athlete_id",
         *[typed[c].alias(c) for c in schemas.RUN_COLUMNS if c not in ("activity_id", "athlete_id")],
         "reject_reason",
+        *keep_columns,
     )
 
 
@@ -126,50 +141,66 @@ def latest_per_activity(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _split_time_ok(text: Column) -> Column:
+def _split_time_ok(blank: Column, d: Column) -> Column:
     """Split time rule: null or empty means 0; else a finite number with floor in 0-3599."""
-    d = finite_decimal(text)
-    return _blank(text) | (F.floor(d).between(0, MAX_SPLIT_S))
-
-
-def _split_time(text: Column) -> Column:
-    return F.when(_blank(text), F.lit(0)).otherwise(F.floor(finite_decimal(text)).cast("int"))
+    return blank | (is_finite(d) & F.floor(d).between(0, MAX_SPLIT_S))
 
 
-def _sensor_ok(text: Column) -> Column:
-    return text.isNull() | integral_value(text).isNotNull()
+def _split_time(blank: Column, d: Column) -> Column:
+    return F.when(blank, F.lit(0)).otherwise(F.floor(d).cast("int"))
 
 
-def _split_ok(e: Column) -> Column:
-    return (
-        _split_time_ok(e["duration"])
-        & _split_time_ok(e["pace"])
-        & _sensor_ok(e["heartRate"])
-        & _sensor_ok(e["cadence"])
-    )
+def _sensor_ok(is_null: Column, d: Column) -> Column:
+    return is_null | integral_of(d).isNotNull()
 
 
 def detail_split_lists(details: DataFrame) -> DataFrame:
     """Each detail document (one per ``ingest_seq``, non-zero integer id) with its typed split list.
 
     A document yields its splits numbered from 1 in list order, or an empty list
-    when its list is null or empty or any element fails (all or nothing).
+    when its list is null or empty or any element fails (all or nothing). Each
+    element's texts are parsed once into a struct, then checked and typed.
     """
-    activity_id = integer_text_value("activityId")
-    typed = F.transform(
+    parsed = F.transform(
         "splits",
         lambda e, i: F.struct(
-            (i + 1).cast("int").alias("mile_number"),
-            _split_time(e["duration"]).alias("duration_s"),
-            _split_time(e["pace"]).alias("pace_s"),
-            integral_value(e["heartRate"]).alias("heart_rate_avg"),
-            integral_value(e["cadence"]).alias("cadence_avg"),
+            (i + 1).cast("int").alias("mile"),
+            _blank(e["duration"]).alias("d_blank"),
+            decimal_value(e["duration"]).alias("d"),
+            _blank(e["pace"]).alias("p_blank"),
+            decimal_value(e["pace"]).alias("p"),
+            e["heartRate"].isNull().alias("h_null"),
+            decimal_value(e["heartRate"]).alias("h"),
+            e["cadence"].isNull().alias("c_null"),
+            decimal_value(e["cadence"]).alias("c"),
+        ),
+    )
+    usable = (F.size("_parsed") > 0) & F.forall(
+        "_parsed",
+        lambda x: _split_time_ok(x["d_blank"], x["d"])
+        & _split_time_ok(x["p_blank"], x["p"])
+        & _sensor_ok(x["h_null"], x["h"])
+        & _sensor_ok(x["c_null"], x["c"]),
+    )
+    typed = F.transform(
+        "_parsed",
+        lambda x: F.struct(
+            x["mile"].alias("mile_number"),
+            _split_time(x["d_blank"], x["d"]).alias("duration_s"),
+            _split_time(x["p_blank"], x["p"]).alias("pace_s"),
+            integral_of(x["h"]).alias("heart_rate_avg"),
+            integral_of(x["c"]).alias("cadence_avg"),
         ),
     )
-    usable = (F.size("splits") > 0) & F.forall("splits", _split_ok)
     empty = F.array().cast(EMPTY_SPLITS)
     return (
-        details.select("ingest_seq", "landed_at", "athlete_id", activity_id.alias("activity_id"), "splits")
+        details.select(
+            "ingest_seq",
+            "landed_at",
+            "athlete_id",
+            integer_text_value("activityId").alias("activity_id"),
+            parsed.alias("_parsed"),
+        )
         .where(F.col("activity_id").isNotNull() & (F.col("activity_id") != 0))
         .select(
             "ingest_seq",
@@ -210,20 +241,17 @@ def enrich_feed(accepted: DataFrame, latest_details: DataFrame) -> DataFrame:
     )
 
 
-def start_epoch_seconds(start_text: Column | str = "startDateTimeLocal") -> Column:
-    """UTC epoch seconds of a landed local time: local time minus the written offset."""
-    ts = local_timestamp(start_text)
-    return epoch_seconds_ntz(ts) - utc_offset_minutes(start_text).cast("bigint") * 60
-
-
 def filter_feed_range(feed: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Records whose start instant lies in [lo, hi] (UTC epoch seconds, either bound optional).
 
-    Records without a usable start time pass with a null ``start_epoch_s`` so
-    that validation can reject them with a reason.
+    The start instant is the written local time minus the written offset, in
+    whole seconds. Records without a usable start time pass with a null
+    ``start_epoch_s`` so that validation can reject them with a reason.
     """
-    with_start = feed.select(
-        "ingest_seq", "athlete_id", "activityId", "startDateTimeLocal", start_epoch_seconds().alias("start_epoch_s")
+    timed = with_start_times(feed)
+    start = epoch_seconds_ntz("_ts") - F.col("_offset_min").cast("bigint") * 60
+    with_start = timed.select(
+        "ingest_seq", "athlete_id", "activityId", "startDateTimeLocal", start.alias("start_epoch_s")
     )
     keep = F.lit(True)
     if lo is not None:
@@ -234,9 +262,7 @@ def filter_feed_range(feed: DataFrame, lo: int | None = None, hi: int | None = N
 
 
 def local_timestamps(feed: DataFrame) -> DataFrame:
-    return feed.select(
-        "ingest_seq",
-        "startDateTimeLocal",
-        local_timestamp("startDateTimeLocal").alias("ts"),
-        utc_offset_minutes("startDateTimeLocal").alias("offset_min"),
+    """Landed start texts with their local wall-clock time and written offset."""
+    return with_start_times(feed).select(
+        "ingest_seq", "startDateTimeLocal", F.col("_ts").alias("ts"), F.col("_offset_min").alias("offset_min")
     )
