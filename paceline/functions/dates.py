@@ -43,6 +43,40 @@ def _checked_timestamp(y: Column, mo: Column, d: Column, h: Column, mi: Column,
     return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
 
+def entry_date_parts(text: Column | str) -> Column:
+    """[year, month, day] of a typed entry date, or null when the text has neither accepted form.
+
+    Text with a '/' must be ``M/D/YY`` (69-99 are 19xx, 00-68 are 20xx);
+    otherwise text with a '-' must be ``YYYY-M-D``. One regular-expression
+    replacement reorders the groups to year, month, day.
+    """
+    t = col_of(text)
+
+    def as_ints(pattern: str, replacement: str) -> Column:
+        return F.transform(F.split(F.regexp_replace(t, pattern, replacement), ","), lambda x: x.cast("int"))
+
+    slash = F.transform(
+        as_ints(SLASH_DATE_PATTERN, "$3,$1,$2"),
+        lambda x, i: F.when(i > 0, x).when(x >= TWO_DIGIT_YEAR_PIVOT, x + 1900).otherwise(x + 2000),
+    )
+    return (
+        F.when(t.contains("/"), F.when(t.rlike(SLASH_DATE_PATTERN), slash))
+        .when(t.contains("-"), F.when(t.rlike(DASH_DATE_PATTERN), as_ints(DASH_DATE_PATTERN, "$1,$2,$3")))
+    )
+
+
+def timestamp_of_date_parts(parts: Column) -> Column:
+    """Midnight of [year, month, day], or null for an impossible date."""
+    zero = F.lit(0)
+    return _checked_timestamp(F.get(parts, 0), F.get(parts, 1), F.get(parts, 2), zero, zero, zero)
+
+
+def entry_timestamp(text: Column | str, parts: Column, received_at: Column | str) -> Column:
+    """The entry's time: arrival time (whole seconds) for a blank date, else the parsed date."""
+    t = col_of(text)
+    return F.when(t.isNull() | (t == ""), whole_second_ntz(received_at)).otherwise(timestamp_of_date_parts(parts))
+
+
 def clean_dates(text: Column | str, received_at: Column | str) -> Column:
     """Timestamp of a typed entry date, at midnight.
 
@@ -51,26 +85,7 @@ def clean_dates(text: Column | str, received_at: Column | str) -> Column:
     a '-' must be ``YYYY-M-D``. Everything else, white space included, and
     impossible dates give null.
     """
-    t = col_of(text)
-    zero = F.lit(0)
-    yy = _int_group(t, SLASH_DATE_PATTERN, 3)
-    slash_year = F.when(yy >= TWO_DIGIT_YEAR_PIVOT, yy + 1900).otherwise(yy + 2000)
-    slash_ts = _checked_timestamp(
-        slash_year, _int_group(t, SLASH_DATE_PATTERN, 1), _int_group(t, SLASH_DATE_PATTERN, 2), zero, zero, zero
-    )
-    dash_ts = _checked_timestamp(
-        _int_group(t, DASH_DATE_PATTERN, 1),
-        _int_group(t, DASH_DATE_PATTERN, 2),
-        _int_group(t, DASH_DATE_PATTERN, 3),
-        zero,
-        zero,
-        zero,
-    )
-    return (
-        F.when(t.isNull() | (t == ""), whole_second_ntz(received_at))
-        .when(t.contains("/"), slash_ts)
-        .when(t.contains("-"), dash_ts)
-    )
+    return entry_timestamp(text, entry_date_parts(text), received_at)
 
 
 def iso_parts(text: Column | str) -> Column:
@@ -156,3 +171,16 @@ def date_of(as_of: str) -> Column:
 
 def ts_literal(as_of: str) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
+
+
+def epoch_micros_ntz(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock TIMESTAMP_NTZ, fraction kept."""
+    t = col_of(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), t)
+    return (
+        days * 86_400_000_000
+        + F.hour(t).cast("bigint") * 3_600_000_000
+        + F.minute(t).cast("bigint") * 60_000_000
+        + (seconds * 1_000_000).cast("bigint")
+    )

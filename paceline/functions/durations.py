@@ -5,25 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paceline.functions.numbers import col_of, decimal_value, strip_space, unicode_digits_to_ascii
+from paceline.functions.numbers import col_of, decimal_value, unicode_digits_to_ascii
 
 SECONDS_PER_DAY = 86400
 
-# One clock part after trimming: optional sign and one or more decimal digits of
-# any script (full-width digits count).
-_PART_PATTERN = r"(?U)^[+-]?\d+$"
+# A typed clock text after white space around its parts is removed and every
+# Unicode digit is mapped to ASCII: three signed integer parts.
+_CLOCK_PATTERN = r"^[+-]?[0-9]+:[+-]?[0-9]+:[+-]?[0-9]+$"
 
 
-def _clock_part(part: Column) -> Column:
-    """Integer value of one ``H``, ``M`` or ``S`` part, or null when malformed.
+def clock_parts(text: Column | str) -> Column:
+    """The three integer parts of an ``H:M:S`` text, or null when it is not three signed integers.
 
-    Leading zeros are dropped before the cast so that long zero-padded parts
-    still parse; anything longer than five digits is out of every range anyway.
+    White space around each part is ignored and digits of any script count
+    (full-width digits too), as Python's ``int`` reads them.
     """
-    text = strip_space(part)
-    digits = F.regexp_replace(unicode_digits_to_ascii(F.regexp_replace(text, r"^[+-]", "")), r"^0+(?=[0-9])", "")
-    magnitude = F.when(text.rlike(_PART_PATTERN) & (F.length(digits) <= 5), digits.cast("int"))
-    return F.when(text.startswith("-"), -magnitude).otherwise(magnitude)
+    tight = F.regexp_replace(F.regexp_replace(col_of(text), r"(?U)\s*:\s*", ":"), r"(?U)^\s+|\s+$", "")
+    ascii_text = unicode_digits_to_ascii(tight)
+    return F.when(
+        ascii_text.rlike(_CLOCK_PATTERN),
+        F.transform(F.split(ascii_text, ":"), lambda x: x.try_cast("int")),
+    )
+
+
+def seconds_of_clock_parts(parts: Column) -> Column:
+    """Seconds from clock parts with hours 0-23 and minutes and seconds 0-59, else null."""
+    h, m, s = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
+    ok = h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
+    return F.when(ok, h * 3600 + m * 60 + s).cast("int")
 
 
 def clean_durations(text: Column | str) -> Column:
@@ -33,17 +42,7 @@ def clean_durations(text: Column | str) -> Column:
     0-86399. ``'0:5:7'`` gives 307; ``'30:15'``, ``'24:00:00'`` and
     ``'00:01:1.5'`` give null.
     """
-    parts = F.split(col_of(text), ":", -1)
-    h = _clock_part(F.get(parts, 0))
-    m = _clock_part(F.get(parts, 1))
-    s = _clock_part(F.get(parts, 2))
-    ok = (
-        (F.size(parts) == 3)
-        & h.between(0, 23)
-        & m.between(0, 59)
-        & s.between(0, 59)
-    )
-    return F.when(ok, h * 3600 + m * 60 + s).cast("int")
+    return seconds_of_clock_parts(clock_parts(text))
 
 
 def whole_seconds_of(d: Column) -> Column:
