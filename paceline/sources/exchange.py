@@ -217,6 +217,12 @@ CSV_OPTIONS = {
 }
 
 
+# On reading, an unquoted empty field stands for null and a quoted one for an
+# empty text; the parser reports the former as ``nullValue``, so it is set to a
+# text no field can hold.
+CSV_READ_NULL = "\u0000"
+
+
 def export_csv(runs: DataFrame, path: str) -> DataFrame:
     """Write valid runs (pace recomputed) as a CSV folder with a header line; returns them read back.
 
@@ -231,6 +237,7 @@ def export_csv(runs: DataFrame, path: str) -> DataFrame:
         rows.sparkSession.read.schema(schemas.RUNS)
         .options(**CSV_OPTIONS)
         .option("emptyValue", "")
+        .option("nullValue", CSV_READ_NULL)
         .option("multiLine", "true")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("dateFormat", "yyyy-MM-dd")
