@@ -54,13 +54,7 @@ def cadence_record_id() -> Column:
     return F.when(F.col("highest_cadence.cadence_avg") > 0, F.col("highest_cadence.activity_id"))
 
 
-REPORT_COLUMNS = [
-    F.col("total_runs"),
-    F.col("total_miles"),
-    F.col("avg_pace_s"),
-    F.col("avg_heart_rate"),
-    F.col("avg_cadence"),
-]
+REPORT_COLUMNS = ["total_runs", "total_miles", "avg_pace_s", "avg_heart_rate", "avg_cadence"]
 
 
 def report_id_columns() -> list[Column]:

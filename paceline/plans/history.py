@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from paceline import schemas
 from paceline.functions.dates import day_number, month_start, week_start, year_start
+from paceline.functions.durations import hms_text, mmss_text
+from paceline.functions.text import one_decimal, weekday_date_time
 from paceline.operators.feed import EMPTY_SPLITS
 from paceline.operators.validate import positive_pushups, valid_runs
 from paceline.plans.params import (
@@ -357,3 +359,38 @@ def pushup_goal_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pushup goal progress per athlete and period."""
     return pushup_goal_progress(read_pushups(spark, data_dir))
 
+
+
+def format_run_listing(runs: DataFrame) -> DataFrame:
+    """Display texts of the run listing for every valid run.
+
+    Heart rate and cadence show '-' when null or 0. The weather summary joins
+    the parts present: temperature to one decimal with a degree sign (0 is
+    shown), the weather text when not empty, and the wind speed when not 0.
+    """
+    paced = with_derived_pace(valid_runs(runs))
+
+    def sensor(c: str) -> Column:
+        return F.when(F.col(c).isNotNull() & (F.col(c) != 0), F.col(c).cast("string")).otherwise(F.lit("-"))
+
+    weather = F.concat_ws(
+        ", ",
+        F.when(F.col("temperature").isNotNull(), F.concat(one_decimal("temperature"), F.lit("°"))),
+        F.when(F.col("weather_type") != "", F.col("weather_type")),
+        F.when(F.col("wind_speed") != 0, F.concat(F.col("wind_speed").cast("string"), F.lit("mph wind"))),
+    )
+    return paced.select(
+        "activity_id",
+        weekday_date_time("ts").alias("when_text"),
+        one_decimal("distance_miles").alias("distance_text"),
+        hms_text("duration_s").alias("duration_text"),
+        mmss_text("pace_s").alias("pace_text"),
+        sensor("heart_rate_avg").alias("heart_rate_text"),
+        sensor("cadence_avg").alias("cadence_text"),
+        F.when(weather == "", F.lit("-")).otherwise(weather).alias("weather_text"),
+    )
+
+
+def format_run_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display texts of every valid stored run."""
+    return format_run_listing(read_runs(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.dates import week_start
 from paceline.functions.durations import mmss_text, unpadded_hms_text
+from paceline.functions.pace import derive_pace
 from paceline.functions.text import one_decimal, short_date, whole_number
 from paceline.operators.records import (
     REPORT_COLUMNS,
@@ -46,7 +47,7 @@ def filter_date_range(df: DataFrame, start_date: str | None, end_date: str | Non
 
 def report_rows(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The report aggregate per group of validated runs, records kept as structs."""
-    paced = with_derived_pace(valid_runs(runs))
+    paced = valid_runs(runs).withColumn("pace_s", derive_pace("duration_s", "distance_miles"))
     return paced.groupBy(*by).agg(*run_report_aggregates())
 
 
