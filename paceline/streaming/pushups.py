@@ -56,7 +56,7 @@ class PushupTotalsSink:
 
 def run_stream_pushup_totals(spark: SparkSession, entries_path: str, root: str, max_files_per_trigger: int | None = None) -> None:
     """Apply every landed entry file not yet applied, then stop (resumes from ``root``'s checkpoint)."""
-    reader = spark.readStream.schema(schemas.PUSHUP_ENTRIES)
+    reader = spark.readStream.schema(schemas.PUSHUP_ENTRIES).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     parsed = ingest_pushup_entries(reader.parquet(entries_path).dropDuplicates(["entry_id"]))
