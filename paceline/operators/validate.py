@@ -75,3 +75,36 @@ def validate_splits(splits: DataFrame) -> DataFrame:
 
 def validate_pushups(pushups: DataFrame) -> DataFrame:
     return pushups.select("athlete_id", "ts", "reps", pushup_reject_reason().alias("reject_reason"))
+
+
+# Reference SQL (DuckDB) of the quality rules, used by the tests to check the jobs.
+VALID_RUNS_SQL = """
+SELECT * FROM runs
+WHERE duration_s IS NOT NULL AND distance_miles IS NOT NULL
+  AND duration_s BETWEEN 0 AND 86399
+  AND distance_miles > 0 AND isfinite(distance_miles)
+  AND duration_s / distance_miles < 3600
+"""
+
+VALIDATE_RUNS_SQL = """
+SELECT activity_id, athlete_id,
+  CASE WHEN duration_s IS NULL OR distance_miles IS NULL THEN 'missing_field'
+       WHEN duration_s < 0 OR duration_s > 86399 THEN 'bad_duration'
+       WHEN NOT (distance_miles > 0) OR NOT isfinite(distance_miles) THEN 'bad_distance'
+       WHEN floor(duration_s / distance_miles) >= 3600 THEN 'bad_pace' END AS reject_reason
+FROM runs
+"""
+
+VALIDATE_SPLITS_SQL = """
+SELECT activity_id, mile_number,
+  CASE WHEN mile_number IS NULL OR mile_number <= 0 THEN 'bad_mile'
+       WHEN duration_s IS NULL OR pace_s IS NULL THEN 'missing_field'
+       WHEN duration_s NOT BETWEEN 0 AND 3599 OR pace_s NOT BETWEEN 0 AND 3599 THEN 'bad_time' END AS reject_reason
+FROM splits
+"""
+
+VALIDATE_PUSHUPS_SQL = """
+SELECT athlete_id, ts, reps,
+  CASE WHEN ts IS NULL OR reps IS NULL THEN 'missing_field' WHEN reps <= 0 THEN 'bad_count' END AS reject_reason
+FROM pushups
+"""

@@ -24,7 +24,7 @@ from paceline.functions.dates import day_number, month_start, week_start, year_s
 from paceline.functions.durations import hms_text, mmss_text
 from paceline.functions.text import one_decimal, weekday_date_time
 from paceline.operators.feed import EMPTY_SPLITS
-from paceline.operators.validate import positive_pushups, valid_runs
+from paceline.operators.validate import VALID_RUNS_SQL, positive_pushups, valid_runs
 from paceline.plans.params import (
     DEFAULT_AS_OF,
     LISTING_END,
@@ -394,3 +394,68 @@ def format_run_listing(runs: DataFrame) -> DataFrame:
 def format_run_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display texts of every valid stored run."""
     return format_run_listing(read_runs(spark, data_dir))
+
+
+# Reference SQL (DuckDB): daily totals of valid runs and positive pushup rows.
+DAILY_TOTALS_SQL = """
+WITH r AS (SELECT athlete_id, activity_date, count(*) AS runs, sum(distance_miles) AS miles, sum(duration_s) AS dur
+           FROM (""" + VALID_RUNS_SQL + """) GROUP BY ALL),
+p AS (SELECT athlete_id, activity_date, count(*) AS pushup_rows, sum(reps) AS reps FROM pushups WHERE reps > 0 GROUP BY ALL)
+SELECT athlete_id, activity_date, coalesce(runs, 0) AS runs, coalesce(miles, 0.0) AS miles,
+  CAST(coalesce(dur, 0) AS BIGINT) AS duration_s, coalesce(pushup_rows, 0) AS pushup_rows,
+  CAST(coalesce(reps, 0) AS BIGINT) AS reps
+FROM r FULL JOIN p USING (athlete_id, activity_date)
+"""
+
+# Reference SQL (DuckDB): week, month and year totals.
+CALENDAR_TOTALS_SQL = """
+WITH d AS (""" + DAILY_TOTALS_SQL + """),
+e AS (
+  SELECT *, 'week' AS period_kind, CAST(date_trunc('week', activity_date) AS DATE) AS period_start FROM d
+  UNION ALL SELECT *, 'month', CAST(date_trunc('month', activity_date) AS DATE) FROM d
+  UNION ALL SELECT *, 'year', CAST(date_trunc('year', activity_date) AS DATE) FROM d)
+SELECT athlete_id, period_kind, period_start, sum(runs) AS runs, sum(miles) AS miles,
+  CAST(sum(duration_s) AS BIGINT) AS duration_s, sum(pushup_rows) AS pushup_rows, CAST(sum(reps) AS BIGINT) AS reps
+FROM e GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): trailing 7- and 28-day mileage on run days.
+ROLLING_MILEAGE_SQL = """
+WITH d AS (SELECT athlete_id, activity_date, sum(distance_miles) AS miles, count(*) AS runs
+           FROM (""" + VALID_RUNS_SQL + """) GROUP BY ALL)
+SELECT athlete_id, activity_date,
+  sum(miles) OVER w7 AS miles_7d, sum(runs) OVER w7 AS runs_7d,
+  sum(miles) OVER w28 AS miles_28d, sum(runs) OVER w28 AS runs_28d
+FROM d
+WINDOW w7 AS (PARTITION BY athlete_id ORDER BY activity_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW),
+       w28 AS (PARTITION BY athlete_id ORDER BY activity_date RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+# Reference SQL (DuckDB): run-every-day goal progress.
+RUN_GOAL_PROGRESS_SQL = """
+WITH days AS (SELECT DISTINCT athlete_id, activity_date FROM (""" + VALID_RUNS_SQL + """)),
+e AS (
+  SELECT athlete_id, 'week' AS period_kind, CAST(date_trunc('week', activity_date) AS DATE) AS period_start FROM days
+  UNION ALL SELECT athlete_id, 'month', CAST(date_trunc('month', activity_date) AS DATE) FROM days
+  UNION ALL SELECT athlete_id, 'year', CAST(date_trunc('year', activity_date) AS DATE) FROM days),
+c AS (SELECT athlete_id, period_kind, period_start, CAST(count(*) AS INTEGER) AS run_days FROM e GROUP BY ALL)
+SELECT *, CAST(CASE period_kind WHEN 'week' THEN 7
+  WHEN 'month' THEN day(last_day(period_start))
+  ELSE date_diff('day', period_start, CAST(period_start + INTERVAL 1 YEAR AS DATE)) END AS INTEGER) AS goal_days,
+  run_days = (CASE period_kind WHEN 'week' THEN 7 WHEN 'month' THEN day(last_day(period_start))
+  ELSE date_diff('day', period_start, CAST(period_start + INTERVAL 1 YEAR AS DATE)) END) AS met
+FROM c
+"""
+
+# Reference SQL (DuckDB): pushup goal progress.
+PUSHUP_GOAL_PROGRESS_SQL = """
+WITH days AS (SELECT athlete_id, activity_date, sum(reps) AS reps FROM pushups WHERE reps > 0 GROUP BY ALL),
+e AS (
+  SELECT athlete_id, reps, 'week' AS period_kind, CAST(date_trunc('week', activity_date) AS DATE) AS period_start FROM days
+  UNION ALL SELECT athlete_id, reps, 'month', CAST(date_trunc('month', activity_date) AS DATE) FROM days
+  UNION ALL SELECT athlete_id, reps, 'year', CAST(date_trunc('year', activity_date) AS DATE) FROM days),
+c AS (SELECT athlete_id, period_kind, period_start, CAST(count(*) FILTER (WHERE reps >= 100) AS INTEGER) AS goal_days_done
+      FROM e GROUP BY ALL),
+t AS (SELECT *, CAST(CASE period_kind WHEN 'week' THEN 5 WHEN 'month' THEN 25 ELSE 200 END AS INTEGER) AS target FROM c)
+SELECT *, goal_days_done >= target AS met FROM t
+"""

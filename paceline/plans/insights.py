@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.dates import day_number, month_start
 from paceline.functions.numbers import strip_space
-from paceline.operators.validate import positive_pushups, valid_runs
+from paceline.operators.validate import VALID_RUNS_SQL, positive_pushups, valid_runs
 from paceline.plans.params import DEFAULT_AS_OF, as_of_date, as_of_datetime
 from paceline.sources.tables import read_athletes, read_pushups, read_runs, read_table, with_derived_pace
 
@@ -276,3 +276,37 @@ def pace_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_athletes_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active athletes per day."""
     return active_athletes_approx(read_runs(spark, data_dir))
+
+
+# Reference SQL (DuckDB): lifetime totals per rostered athlete.
+ATHLETE_SUMMARY_SQL = """
+WITH r AS (SELECT athlete_id, count(*) AS runs, sum(distance_miles) AS miles, min(activity_date) AS first_run_date,
+                  max(activity_date) AS last_run_date FROM (""" + VALID_RUNS_SQL + """) GROUP BY ALL),
+p AS (SELECT athlete_id, count(*) AS pushup_rows, sum(reps) AS reps FROM pushups WHERE reps > 0 GROUP BY ALL)
+SELECT a.athlete_id, a.handle, coalesce(r.runs, 0) AS runs, coalesce(r.miles, 0.0) AS miles, r.first_run_date,
+  r.last_run_date, coalesce(p.pushup_rows, 0) AS pushup_rows, CAST(coalesce(p.reps, 0) AS BIGINT) AS reps
+FROM athletes a LEFT JOIN r USING (athlete_id) LEFT JOIN p USING (athlete_id)
+"""
+
+# Reference SQL (DuckDB): monthly sensor coverage.
+SENSOR_COVERAGE_SQL = """
+SELECT athlete_id, CAST(date_trunc('month', activity_date) AS DATE) AS month_start, count(*) AS runs,
+  count(*) FILTER (WHERE heart_rate_avg > 0) AS with_heart_rate,
+  count(*) FILTER (WHERE cadence_avg > 0) AS with_cadence,
+  count(*) FILTER (WHERE temperature IS NOT NULL OR trim(weather_type) <> '') AS with_weather
+FROM (""" + VALID_RUNS_SQL + """) GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): runs by weekday and hour.
+RUN_HABIT_PROFILE_SQL = """
+SELECT athlete_id, CAST(isodow(activity_date) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS runs
+FROM (""" + VALID_RUNS_SQL + """) GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): top ten athletes by monthly miles, ties sharing a rank.
+MONTHLY_LEADERBOARD_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', activity_date) AS DATE) AS month_start, athlete_id,
+                  sum(distance_miles) AS total_miles, count(*) AS runs FROM (""" + VALID_RUNS_SQL + """) GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY month_start ORDER BY round(total_miles, 9) DESC) AS INTEGER) AS rank FROM m)
+SELECT month_start, athlete_id, total_miles, runs, rank FROM r WHERE rank <= 10
+"""

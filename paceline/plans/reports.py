@@ -21,7 +21,7 @@ from paceline.operators.records import (
     report_id_columns,
     run_report_aggregates,
 )
-from paceline.operators.validate import valid_runs
+from paceline.operators.validate import VALID_RUNS_SQL, valid_runs
 from paceline.plans.params import DEFAULT_AS_OF, REPORT_DAYS, as_of_date
 from paceline.sources.tables import read_runs, with_derived_pace
 
@@ -141,3 +141,42 @@ def all_time_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_report_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:
     """Display lines of the weekly report for every athlete."""
     return format_report(read_runs(spark, data_dir), as_of, days)
+
+
+# Reference SQL (DuckDB): the weekly report as of 2025-06-28 12:00:00 over 7 days.
+WEEKLY_REPORT_SQL = """
+WITH v AS (
+  SELECT *, CAST(floor(duration_s / distance_miles) AS INTEGER) AS pace FROM (""" + VALID_RUNS_SQL + """)
+  WHERE activity_date BETWEEN DATE '2025-06-21' AND DATE '2025-06-28'),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY athlete_id ORDER BY pace, ts DESC, activity_id DESC) AS f,
+    row_number() OVER (PARTITION BY athlete_id ORDER BY distance_miles DESC, ts DESC, activity_id DESC) AS l,
+    row_number() OVER (PARTITION BY athlete_id ORDER BY coalesce(cadence_avg, 0) DESC, ts DESC, activity_id DESC) AS c
+  FROM v)
+SELECT athlete_id, count(*) AS total_runs, sum(distance_miles) AS total_miles, avg(pace) AS avg_pace_s,
+  coalesce(avg(heart_rate_avg), 0) AS avg_heart_rate, coalesce(avg(cadence_avg), 0) AS avg_cadence,
+  max(CASE WHEN f = 1 THEN activity_id END) AS fastest_activity_id,
+  max(CASE WHEN l = 1 THEN activity_id END) AS longest_activity_id,
+  max(CASE WHEN c = 1 AND cadence_avg > 0 THEN activity_id END) AS highest_cadence_activity_id
+FROM ranked GROUP BY athlete_id
+"""
+
+# Reference SQL (DuckDB): all-time records per athlete.
+ALL_TIME_RECORDS_SQL = """
+WITH v AS (SELECT *, CAST(floor(duration_s / distance_miles) AS INTEGER) AS pace FROM (""" + VALID_RUNS_SQL + """)),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY athlete_id ORDER BY pace, ts DESC, activity_id DESC) AS f,
+    row_number() OVER (PARTITION BY athlete_id ORDER BY distance_miles DESC, ts DESC, activity_id DESC) AS l,
+    row_number() OVER (PARTITION BY athlete_id ORDER BY coalesce(cadence_avg, 0) DESC, ts DESC, activity_id DESC) AS c
+  FROM v)
+SELECT athlete_id, count(*) AS run_count,
+  max(CASE WHEN f = 1 THEN activity_id END) AS fastest_activity_id,
+  max(CASE WHEN f = 1 THEN pace END) AS fastest_pace_s,
+  max(CASE WHEN l = 1 THEN activity_id END) AS longest_activity_id,
+  max(CASE WHEN l = 1 THEN distance_miles END) AS longest_distance_miles,
+  max(CASE WHEN c = 1 AND cadence_avg > 0 THEN activity_id END) AS highest_cadence_activity_id,
+  max(CASE WHEN c = 1 AND cadence_avg > 0 THEN cadence_avg END) AS highest_cadence
+FROM ranked GROUP BY athlete_id
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paceline import schemas
 from paceline.functions.numbers import is_finite
-from paceline.operators.validate import valid_runs, valid_splits
+from paceline.operators.validate import VALID_RUNS_SQL, valid_runs, valid_splits
 from paceline.sources.tables import read_runs, read_splits
 
 # Consecutive miles in a segment.
@@ -137,3 +137,20 @@ def fastest_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_pacing_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pacing profile of each run from its splits."""
     return split_pacing_profile(read_splits(spark, data_dir), read_runs(spark, data_dir))
+
+
+# Reference SQL (DuckDB): splits past their run's distance.
+STALE_SPLITS_SQL = """
+SELECT s.*, r.distance_miles FROM splits s JOIN runs r USING (activity_id)
+WHERE r.distance_miles > 0 AND isfinite(r.distance_miles) AND s.mile_number > ceil(r.distance_miles)
+"""
+
+# Reference SQL (DuckDB): each athlete's fastest valid split of a valid run.
+FASTEST_SPLIT_SQL = """
+WITH j AS (
+  SELECT r.athlete_id, s.activity_id, s.mile_number, s.pace_s, r.activity_date AS run_date,
+    row_number() OVER (PARTITION BY r.athlete_id ORDER BY s.pace_s, r.ts DESC, s.activity_id DESC, s.mile_number) AS k
+  FROM splits s JOIN (""" + VALID_RUNS_SQL + """) r USING (activity_id)
+  WHERE s.mile_number > 0 AND s.duration_s BETWEEN 0 AND 3599 AND s.pace_s BETWEEN 0 AND 3599)
+SELECT athlete_id, activity_id, mile_number, pace_s, run_date FROM j WHERE k = 1
+"""

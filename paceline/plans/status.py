@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.durations import hms_text
 from paceline.functions.text import one_decimal, weekday_date, whole_number
-from paceline.operators.validate import positive_pushups, valid_runs
+from paceline.operators.validate import VALID_RUNS_SQL, positive_pushups, valid_runs
 from paceline.plans.params import (
     DEFAULT_AS_OF,
     MAX_STATUS_DAYS,
@@ -278,3 +278,18 @@ def run_stats_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 def pushup_stats_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS) -> DataFrame:
     """Trailing pushup statistics per athlete."""
     return pushup_stats(read_pushups(spark, data_dir), as_of, days)
+
+
+# Reference SQL (DuckDB): status as of 2025-06-28 12:00:00 over 30 days.
+ACTIVITY_STATUS_SQL = """
+WITH known AS (SELECT athlete_id FROM athletes UNION SELECT athlete_id FROM runs UNION SELECT athlete_id FROM pushups),
+r AS (SELECT athlete_id, count(*) AS n, sum(distance_miles) AS total, avg(distance_miles) AS mean
+      FROM (""" + VALID_RUNS_SQL + """) WHERE activity_date BETWEEN DATE '2025-05-29' AND DATE '2025-06-28' GROUP BY ALL),
+p AS (SELECT athlete_id, count(*) AS n, sum(reps) AS total, avg(reps) AS mean FROM pushups
+      WHERE reps > 0 AND activity_date BETWEEN DATE '2025-05-29' AND DATE '2025-06-28' GROUP BY ALL)
+SELECT k.athlete_id, 30 AS days, TIMESTAMP '2025-05-29 12:00:00' AS period_start, TIMESTAMP '2025-06-28 12:00:00' AS period_end,
+  coalesce(r.n, 0) AS runs_total, coalesce(r.total, 0.0) AS runs_total_distance, coalesce(r.mean, 0.0) AS runs_avg_distance,
+  coalesce(p.n, 0) AS pushups_total, CAST(coalesce(p.total, 0) AS BIGINT) AS pushups_total_count,
+  coalesce(p.mean, 0.0) AS pushups_avg_count
+FROM known k LEFT JOIN r USING (athlete_id) LEFT JOIN p USING (athlete_id)
+"""

@@ -194,3 +194,9 @@ def reset_tables_job(spark: SparkSession, data_dir: str, reset: bool = False, ou
     database = f"paceline_{uuid.uuid4().hex[:12]}"
     attach_tables(spark, database, data_dir, table_folder(out, "warehouse"))
     return reset_tables(spark, database, reset)
+
+
+# Reference SQL (DuckDB): split rows without a stored run.
+ORPHAN_SPLITS_SQL = """
+SELECT s.* FROM splits s ANTI JOIN runs r USING (activity_id)
+"""
