@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -193,8 +192,11 @@ def _ewma_curves(end: dt.date):
         grid = np.arange(first, np.datetime64(end, "D") + 1, dtype="datetime64[D]")
         miles = np.zeros(len(grid))
         np.add.at(miles, (days - first).astype(np.int64), pdf["miles"].to_numpy(dtype=float))
-        fitness = list(accumulate(miles, lambda f, m: f + (m - f) / FITNESS_DAYS, initial=0.0))[1:]
-        fatigue = list(accumulate(miles, lambda f, m: f + (m - f) / FATIGUE_DAYS, initial=0.0))[1:]
+        # Prepending the zero of the day before the first run makes pandas'
+        # recursive mean f_d = (1 - a) f_(d-1) + a m_d start from 0, as specified.
+        padded = pd.Series(np.concatenate([[0.0], miles]))
+        fitness = padded.ewm(alpha=1 / FITNESS_DAYS, adjust=False).mean().to_numpy()[1:]
+        fatigue = padded.ewm(alpha=1 / FATIGUE_DAYS, adjust=False).mean().to_numpy()[1:]
         return pd.DataFrame(
             {
                 "athlete_id": pdf["athlete_id"].iloc[0],

@@ -59,8 +59,19 @@ def feed_import_tables(
 
 
 def feed_import(feed: DataFrame, details: DataFrame, runs: DataFrame, splits: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Run the batch import and write every output table under ``out_dir``; returns them read back."""
-    tables = feed_import_tables(feed, details, runs, splits)
+    """Run the batch import and write every output table under ``out_dir``; returns them read back.
+
+    The normalized feed is written once and every output is derived from the
+    written copy, so the parsing runs once and later stages start from files.
+    """
+    normalized = write_table(normalize_feed(feed), table_folder(out_dir, "normalized"))
+    latest = latest_per_activity(accepted_runs(normalized))
+    tables = {
+        "quarantine": normalized.where(F.col("reject_reason").isNotNull()),
+        "summary": import_summary(normalized),
+        "runs": upsert_runs(runs, latest),
+        "splits": upsert_splits(splits, batch_splits(latest, details)),
+    }
     written_schemas = {"runs": schemas.RUNS, "splits": schemas.SPLITS}
     return {name: write_table(df, table_folder(out_dir, name), written_schemas.get(name)) for name, df in tables.items()}
 
@@ -103,11 +114,13 @@ def upsert_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def insert_runs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create-only insert of accepted feed runs; returns each record's status."""
     out = output_dir(spark, "insert_runs", out_dir)
-    judged, table = insert_feed_runs(read_feed(spark, data_dir), read_runs(spark, data_dir))
-    statuses = write_table(judged.select("ingest_seq", "activity_id", "athlete_id", "status"), table_folder(out, "statuses"))
-    write_table(table, table_folder(out, "runs"), schemas.RUNS)
+    runs = read_runs(spark, data_dir)
+    judged, _ = insert_feed_runs(read_feed(spark, data_dir), runs)
+    judged = write_table(judged, table_folder(out, "judged"))
+    inserted = with_derived_pace(judged.where(F.col("status") == "inserted").select(*schemas.RUN_COLUMNS))
+    write_table(runs.select(*schemas.RUN_COLUMNS).unionByName(inserted), table_folder(out, "runs"), schemas.RUNS)
     write_table(judged.where(F.col("status") == "duplicate_key"), table_folder(out, "quarantine"))
-    return statuses
+    return judged.select("ingest_seq", "activity_id", "athlete_id", "status")
 
 
 def orphan_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
