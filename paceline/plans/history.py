@@ -180,18 +180,19 @@ def rolling_mileage(runs: DataFrame) -> DataFrame:
 FITNESS_DAYS = 42
 FATIGUE_DAYS = 7
 
-EWMA_SCHEMA = "athlete_id long, activity_date date, miles double, fitness double, fatigue double"
+EWMA_SCHEMA = "athlete_id long, day long, miles double, fitness double, fatigue double"
 
 
 def _ewma_curves(end: dt.date):
-    """Per-athlete recurrence over a gap-filled daily series, run inside the task."""
+    """Per-athlete recurrence over a gap-filled daily series, run inside the task (days since 1970-01-01)."""
+    end_day = (end - dt.date(1970, 1, 1)).days
 
     def curves(pdf: pd.DataFrame) -> pd.DataFrame:
-        days = pd.to_datetime(pdf["activity_date"]).values.astype("datetime64[D]")
+        days = pdf["day"].to_numpy(dtype=np.int64)
         first = days.min()
-        grid = np.arange(first, np.datetime64(end, "D") + 1, dtype="datetime64[D]")
+        grid = np.arange(first, end_day + 1, dtype=np.int64)
         miles = np.zeros(len(grid))
-        np.add.at(miles, (days - first).astype(np.int64), pdf["miles"].to_numpy(dtype=float))
+        np.add.at(miles, days - first, pdf["miles"].to_numpy(dtype=float))
         # Prepending the zero of the day before the first run makes pandas'
         # recursive mean f_d = (1 - a) f_(d-1) + a m_d start from 0, as specified.
         padded = pd.Series(np.concatenate([[0.0], miles]))
@@ -200,7 +201,7 @@ def _ewma_curves(end: dt.date):
         return pd.DataFrame(
             {
                 "athlete_id": pdf["athlete_id"].iloc[0],
-                "activity_date": grid.astype("datetime64[s]").astype(object),
+                "day": grid,
                 "miles": miles,
                 "fitness": fitness,
                 "fatigue": fatigue,
@@ -219,8 +220,17 @@ def daily_mileage_ewma(runs: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame
     """
     end = as_of_date(as_of)
     daily = valid_runs(runs).where(F.col("activity_date") <= F.lit(end))
-    per_day = daily.groupBy("athlete_id", "activity_date").agg(F.sum("distance_miles").alias("miles"))
-    return per_day.groupBy("athlete_id").applyInPandas(_ewma_curves(end), EWMA_SCHEMA)
+    per_day = daily.groupBy("athlete_id", day_number("activity_date").alias("day")).agg(
+        F.sum("distance_miles").alias("miles")
+    )
+    # An explicit partition count keeps adaptive execution from merging the
+    # small daily table into one Python task; grouping reuses this partitioning.
+    parallelism = runs.sparkSession.sparkContext.defaultParallelism
+    spread = per_day.repartition(parallelism, "athlete_id")
+    curves = spread.groupBy("athlete_id").applyInPandas(_ewma_curves(end), EWMA_SCHEMA)
+    return curves.select(
+        "athlete_id", F.date_from_unix_date(F.col("day").cast("int")).alias("activity_date"), "miles", "fitness", "fatigue"
+    )
 
 
 def run_days(runs: DataFrame) -> DataFrame:
