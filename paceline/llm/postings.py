@@ -42,8 +42,11 @@ def lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values))
 
 
-def packed(ids: np.ndarray, rows: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Postings of a chunk, one row per bucket. rows: for each key, the position of its document in ids."""
+def packed(ids: np.ndarray, rows: np.ndarray, keys: np.ndarray, buckets: int, **notes: np.ndarray) -> pa.RecordBatch:
+    """Postings of a chunk, one row per bucket. rows: for each key, the position of its document in ids.
+
+    notes: more columns with a number for each document, dealt out as the ids are.
+    """
     bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int64)
     order = np.argsort(bucket, kind="stable")
     bucket, rows, keys = bucket[order], rows[order], keys[order]
@@ -56,15 +59,21 @@ def packed(ids: np.ndarray, rows: np.ndarray, keys: np.ndarray, buckets: int) ->
             lists(ids[rows[documents]], groups),
             lists(counts, groups),
             lists(keys.view(np.int64), documents[groups]),
+            *(lists(note[rows[documents]], groups) for note in notes.values()),
         ],
-        names=["bucket", "ids", "counts", "keys"],
+        names=["bucket", "ids", "counts", "keys", *notes],
     )
 
 
-def unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The postings of a bucket: documents and keys."""
-    flat = lambda name: np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in bucket[name].chunks)])
-    return np.repeat(flat("ids").astype(np.int64), flat("counts").astype(np.int64)), flat("keys").astype(np.int64).view(np.uint64)
+def flat(table: pa.Table, name: str) -> np.ndarray:
+    """All values of a column of lists."""
+    return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks)]).astype(np.int64)
+
+
+def unpacked(bucket: pa.Table, *notes: str) -> tuple[np.ndarray, ...]:
+    """The postings of a bucket: documents, keys, and what is noted of each document."""
+    counts = flat(bucket, "counts")
+    return np.repeat(flat(bucket, "ids"), counts), flat(bucket, "keys").view(np.uint64), *(np.repeat(flat(bucket, n), counts) for n in notes)
 
 
 def _sharing(earlier: bool) -> Callable[[pa.Table], pa.Table]:
