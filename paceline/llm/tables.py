@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(path_join(data_dir, f"{name}.parquet"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in the given folder, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def id_key(id_col: str) -> Column:
     """The id as a key that is never null."""
     return F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
