@@ -7,6 +7,7 @@ and a task stores the sets of such a gathering in a prefix tree: a search adds u
 overlap along the path, shares it among all sets below, and leaves a subtree whose
 remaining lengths cannot reach the threshold.
 
+Those whose sketches show that they differ too much leave before any set is moved.
 Documents with equal sets are one node throughout. A gathering of any size is split
 into tiles that all hold its first member; only members that did not link to it in
 the first pass meet the other tiles in a second one, so a large group of near copies
@@ -31,10 +32,13 @@ from paceline.llm.tables import id_key, own_id, read_corpus_table, staged
 
 #: Counters for how common an n-gram is; they only set the order, so a shared counter is harmless.
 COUNTERS = 1 << 21
+MOST = (1 << 31) - 1
 #: Rows that carry the counters of one input partition.
 COUNTER_SLICES = 64
 #: Most sets of a gathering in one prefix tree.
 TILE = 256
+#: 64-bit words in the sketch of a set.
+SKETCH_WORDS = 32
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +64,8 @@ def _counted(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBat
         counts += np.bincount(_counter(ngram_sets(batch["text"], n)[1]), minlength=COUNTERS)
     size = COUNTERS // COUNTER_SLICES
     for k in range(COUNTER_SLICES) if counts.any() else ():
-        yield pa.record_batch([pa.array([k], pa.int32()), lists(counts[k * size : (k + 1) * size], np.array([0]))], names=["slice", "counts"])
+        part = counts[k * size : (k + 1) * size].clip(max=MOST).astype(np.int32)
+        yield pa.record_batch([pa.array([k], pa.int32()), lists(part, np.array([0]))], names=["slice", "counts"])
 
 
 def _summed(table: pa.Table) -> pa.Table:
@@ -71,7 +76,7 @@ def _summed(table: pa.Table) -> pa.Table:
 
 def commonness(texts: DataFrame, n: int) -> np.ndarray:
     """How common the n-grams of each counter are, in steps of an eighth of a doubling: COUNTERS bytes."""
-    counted = texts.mapInArrow(partial(_counted, n=n), "slice int, counts array<long>")
+    counted = texts.mapInArrow(partial(_counted, n=n), "slice int, counts array<int>")
     slices = counted.groupBy("slice").applyInArrow(_summed, "slice int, steps binary").collect()
     return np.frombuffer(b"".join(bytes(r.steps) for r in sorted(slices, key=lambda r: r.slice)) or bytes(COUNTERS), np.uint8)
 
@@ -99,26 +104,34 @@ class OrderedSets:
         return total(0x5851F42D4C957F2D).view(np.int64), total(0x14057B7EF767814F).view(np.int64)
 
 
+    def sketches(self) -> np.ndarray:
+        """For each set, SKETCH_WORDS * 64 bits: whether an odd number of n-grams falls on each.
+
+        Sets whose sketches differ in k bits differ in k n-grams at least.
+        """
+        place = mixed(self.values) % np.uint64(64 * SKETCH_WORDS)
+        out = np.zeros(len(self.sizes) * SKETCH_WORDS, np.uint64)
+        np.bitwise_xor.at(out, self.rows * SKETCH_WORDS + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+        return out.reshape(-1, SKETCH_WORDS)
+
+
 def _marked(batches: Iterator[pa.RecordBatch], n: int, common) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         sets = OrderedSets(batch["text"], n, common.value)
-        yield pa.record_batch([batch["id"], pa.array(sets.sizes), *map(pa.array, sets.marks())], names=["id", "n", "mark", "mark2"])
-
-
-def _own_sets(batch: pa.RecordBatch, n: int, common) -> tuple[OrderedSets, np.ndarray]:
-    """The sets of a chunk, and which rows have the set that their class stands for."""
-    sets = OrderedSets(batch["text"], n, common.value)
-    return sets, np.logical_and(*(mark == batch[name].to_numpy() for mark, name in zip(sets.marks(), ("mark", "mark2"))))
+        sketches = pa.array([row.tobytes() for row in sets.sketches()], pa.binary())
+        yield pa.record_batch([batch["id"], batch["text_hash"], pa.array(sets.sizes), *map(pa.array, sets.marks()), sketches], names=["id", "text_hash", "n", "mark", "mark2", "sketch"])
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], n: int, common, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
-        sets, own = _own_sets(batch, n, common)
-        sizes = sets.sizes[sets.rows]
-        early = np.arange(len(sets.rows)) - sets.first[sets.rows] <= sizes - (percent * sizes + 99) // 100
-        at = np.flatnonzero(early & own[sets.rows])
+        sets = OrderedSets(batch["text"], n, common.value)
+        mark = sets.marks()[0]
+        once = np.zeros(len(mark), bool)
+        once[np.unique(mark, return_index=True)[1]] = True
+        early = np.arange(len(sets.rows)) - sets.first[sets.rows] <= (sets.sizes - (percent * sets.sizes + 99) // 100)[sets.rows]
+        at = np.flatnonzero(early & once[sets.rows])
         # Buckets go by the upper bits, which hold how common an n-gram is; a bijection spreads them.
-        yield packed(batch["class"].to_numpy(), sets.rows[at], mixed(sets.values[at]), buckets, sizes=sets.sizes.astype(np.int32))
+        yield packed(mark, sets.rows[at], mixed(sets.values[at]), buckets, sizes=sets.sizes.astype(np.int32))
 
 
 def _gathered(bucket: pa.Table, percent: int) -> pa.Table:
@@ -133,6 +146,20 @@ def _gathered(bucket: pa.Table, percent: int) -> pa.Table:
     return pa.table({"head": found[0], "member": found[1]})
 
 
+def _possible(gathering: pa.Table, percent: int, tile: int) -> pa.Table:
+    """Members whose sketch allows a link with another member; a gathering of several tiles keeps all."""
+    sizes = gathering["n"].to_numpy()
+    if gathering["size"][0].as_py() <= tile:
+        sketches = np.frombuffer(b"".join(gathering["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+        keep = []
+        for k, sketch in enumerate(sketches):
+            both = sizes + sizes[k]
+            most = (both - np.bitwise_count(sketches ^ sketch).sum(1, dtype=np.int64)) // 2
+            keep.append(np.count_nonzero((100 + percent) * most >= percent * both) > 1)
+        gathering = gathering.filter(pa.array(keep))
+    return gathering.select(["head", "tile", "size", "class", "mark", "mark2", "id"])
+
+
 class PrefixTree:
     """Ordered sets in a compressed trie.
 
@@ -203,59 +230,68 @@ def _linked(gathering: pa.Table, percent: int) -> pa.Table:
 
 def _members(batches: Iterator[pa.RecordBatch], n: int, common) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
-        sets, own = _own_sets(batch, n, common)
+        sets = OrderedSets(batch["text"], n, common.value)
+        own = np.logical_and(*(mark == batch[name].to_numpy() for mark, name in zip(sets.marks(), ("mark", "mark2"))))
         found = pa.record_batch([batch["head"], batch["tile"], batch["class"], batch["root"], lists(sets.values.view(np.int64) ^ np.int64(-(1 << 63)), sets.first[:-1])], names=["head", "tile", "class", "root", "items"])
         yield found.filter(pa.array(own))
 
 
-def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def similar_documents(
+    docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text", tile: int = TILE
+) -> DataFrame:
     """Group documents whose sets of word n-grams overlap by at least percent % of their union.
 
     Words are runs of characters other than the space and U+0009 to U+000D, with A to Z
     in lower case. A text of fewer than n words has one n-gram, all its words; a null or
     empty text has none and links with nothing.
 
-    Returns one row per input row: the id column, n_shingles (the size of its set) and
-    component_id, the smallest id that links reach from it, its own included. Rows with
+    Returns one row per input row: the id column, n_shingles (the size of its set),
+    component_id, the smallest id that links reach from it, its own included, and
+    text_hash (xxhash64 of the text), which tells rows apart that repeat an id. Rows with
     equal texts are linked. A row without an id counts as the last; a group of such rows
-    alone has a null component_id. Other columns are not read.
+    alone has a null component_id. Other columns are not read. tile is the most sets that
+    one prefix tree holds; it does not change the result.
     """
     spark = docs.sparkSession
     texts = docs.select(id_key(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     common = spark.sparkContext.broadcast(commonness(texts.select("text"), n))
-    marks = staged(texts.mapInArrow(partial(_marked, n=n, common=common), "id long, n long, mark long, mark2 long"), "set-marks")
-    classes = marks.where("n > 0").groupBy("mark", "mark2").agg(F.min("id").alias("id"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    marks = staged(hashed.mapInArrow(partial(_marked, n=n, common=common), "id long, text_hash long, n long, mark long, mark2 long, sketch binary"), "set-marks")
+    classes = marks.where("n > 0").groupBy("mark", "mark2").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     classes = staged(classes.withColumn("class", F.monotonically_increasing_id()), "set-classes")
 
-    postings = texts.join(classes, "id").mapInArrow(
-        partial(_prefixes, n=n, common=common, percent=percent, buckets=bucket_count(spark)), POSTINGS + ", sizes array<int>"
-    )
+    prefixes = partial(_prefixes, n=n, common=common, percent=percent, buckets=bucket_count(spark))
+    postings = texts.mapInArrow(prefixes, POSTINGS + ", sizes array<int>")
     met = staged(postings.groupBy("bucket").applyInArrow(lambda bucket: _gathered(bucket, percent), "head long, member long").distinct(), "gatherings")
     sizes = met.groupBy("head").agg(F.count("*").alias("size"))
-    tiles = F.ceil(F.col("size") / TILE)
-    members = met.join(sizes, "head").select("head", F.col("member").alias("class"), F.pmod(F.xxhash64("member"), tiles).alias("tile"), "size")
-    heads = sizes.select("head", F.col("head").alias("class"), F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("tile"), "size")
-    members = staged(members.unionByName(heads), "gathering-members")
+    tiles = F.ceil(F.col("size") / tile)
+    members = met.join(sizes, "head").select("head", F.col("member").alias("mark"), F.pmod(F.xxhash64("member"), tiles).alias("tile"), "size")
+    heads = sizes.select("head", F.col("head").alias("mark"), F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("tile"), "size")
+    members = members.unionByName(heads).join(classes, "mark").groupBy("head", "tile").applyInArrow(
+        lambda gathering: _possible(gathering, percent, tile), "head long, tile long, size long, class long, mark long, mark2 long, id long"
+    )
+    members = staged(members, "gathering-members")
 
     def links(rows: DataFrame) -> DataFrame:
-        """Compare the members (head, tile, class, root) of each tile."""
-        wanted = rows.join(classes, "class")
+        """Compare the members of each tile; root is what a member is known to belong to."""
+        wanted = rows.select("head", "tile", "class", "root", "mark", "mark2", "id")
         sets = texts.join(wanted, "id").mapInArrow(partial(_members, n=n, common=common), "head long, tile long, class long, root long, items array<long>")
         return sets.groupBy("head", "tile").applyInArrow(lambda gathering: _linked(gathering, percent), "a long, b long")
 
     found = staged(links(members.withColumn("root", F.col("class"))), "similar-pairs")
     roots = components(found)
-    large = members.where(F.col("size") > TILE)
+    large = members.where(F.col("size") > tile)
     if not large.isEmpty():
         large = large.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-        main = large.where("class = head").select("head", F.col("root").alias("main")).distinct()
-        loose = large.join(main, "head").where("root != main").select("head", "class", "root").distinct()
-        width = loose.groupBy("head").agg(F.ceil(F.count("*") / TILE).alias("width"))
+        main = large.where("mark = head").groupBy("head").agg(F.min("root").alias("main"))
+        member = ["class", "root", "mark", "mark2", "id"]
+        loose = large.join(main, "head").where("root != main").select("head", *member).distinct()
+        width = loose.groupBy("head").agg(F.ceil(F.count("*") / tile).alias("width"))
         loose = loose.join(width, "head").withColumn("column", F.pmod(F.xxhash64("class"), "width")).drop("width")
         grid = large.select("head", "tile").distinct().join(width, "head").withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("width") - 1)))
         grid = grid.select("head", "column", F.col("tile").alias("of"), (F.col("tile") * F.col("width") + F.col("column")).alias("tile"))
-        again = large.withColumnRenamed("tile", "of").join(grid, ["head", "of"]).select("head", "tile", "class", "root")
-        again = again.unionByName(loose.join(grid, ["head", "column"]).select("head", "tile", "class", "root"))
+        again = large.withColumnRenamed("tile", "of").join(grid, ["head", "of"]).select("head", "tile", *member)
+        again = again.unionByName(loose.join(grid, ["head", "column"]).select("head", "tile", *member))
         roots = components(found.unionByName(links(again.distinct())))
 
     named = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
@@ -263,7 +299,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_col: st
     first = named.groupBy("root").agg(F.min("id").alias("component"))
     named = named.drop("id").join(first, "root")
     own = marks.join(named, ["mark", "mark2"], "left").withColumn("component", F.coalesce("component", "id"))
-    return own.select(own_id("id").alias(id_col), F.col("n").alias("n_shingles"), own_id("component").alias("component_id"))
+    return own.select(own_id("id").alias(id_col), F.col("n").alias("n_shingles"), own_id("component").alias("component_id"), "text_hash")
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ import re
 
 import pytest
 
-from paceline.llm import ngram_join
 from paceline.llm.components import components
 from paceline.llm.ngram_join import PrefixTree, similar_documents
 
@@ -58,12 +57,11 @@ def odd_rows():
 
 
 @pytest.mark.parametrize("tile", [4, 256])
-def test_equals_all_pairs(spark, monkeypatch, tile):
-    monkeypatch.setattr(ngram_join, "TILE", tile)
+def test_equals_all_pairs(spark, tile):
     rows = odd_rows()
     docs = spark.createDataFrame([(d, t, 1, 2) for d, t in rows], "doc_id long, text string, root int, class int").repartition(4)
-    found = similar_documents(docs)
-    assert sorted((tuple(r) for r in found.collect()), key=repr) == brute_force(rows)
+    found = similar_documents(docs, tile=tile)
+    assert sorted((tuple(r[:3]) for r in found.collect()), key=repr) == brute_force(rows)
 
 
 def test_empty_table(spark):
