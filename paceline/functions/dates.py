@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from paceline.functions.numbers import col_of
 
 # Typed dates: month/day/two-digit year, or four-digit year-month-day.
-SLASH_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-DASH_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+SLASH_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+DASH_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 # Two-digit years from this value up are 19xx, below it 20xx.
 TWO_DIGIT_YEAR_PIVOT = 69
 
@@ -19,7 +19,7 @@ ISO_LOCAL_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?"
     r"(?:\.[0-9]+)?"
-    r"(?:(Z)|([+-])([0-9]{2}):?([0-9]{2}))?$"
+    r"(?:(Z)|([+-])([0-9]{2}):?([0-9]{2}))?\z"
 )
 
 

@@ -23,6 +23,7 @@ from paceline.operators.feed import (
     normalize_feed,
     with_start_times,
 )
+from paceline.sources.store import output_dir, write_checked
 from paceline.sources.tables import read_feed, read_feed_details, read_runs, read_table
 
 # Default feed range of the range filter: June 2025 in UTC epoch seconds.
@@ -125,9 +126,9 @@ def feed_reconcile(normalized: DataFrame, runs: DataFrame) -> DataFrame:
     return joined.select("activity_id", "athlete_id", status.alias("status"))
 
 
-def normalize_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed summary as a typed run or a reject reason."""
-    return normalize_feed(read_feed(spark, data_dir))
+def normalize_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every landed summary as a typed run or a reject reason; rejected ones are quarantined."""
+    return write_checked(normalize_feed(read_feed(spark, data_dir)), output_dir(spark, "normalize_feed", out_dir))
 
 
 def explode_feed_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:

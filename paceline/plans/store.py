@@ -19,7 +19,7 @@ from paceline.operators.feed import (
 from paceline.operators.upsert import insert_runs, orphan_splits, upsert_runs, upsert_splits
 from paceline.operators.validate import validate_pushups, validate_runs, validate_splits
 from paceline.plans.feed_quality import import_summary
-from paceline.sources.store import output_dir, table_folder, write_table
+from paceline.sources.store import output_dir, table_folder, write_checked, write_table
 from paceline.sources.tables import (
     read_feed,
     read_feed_details,
@@ -131,26 +131,19 @@ def orphan_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(orphans, table_folder(out, "quarantine"), schemas.SPLITS)
 
 
-def _checked(df: DataFrame, out: str) -> DataFrame:
-    """Write rejected rows to quarantine and return every row with its reason."""
-    written = write_table(df, table_folder(out, "checked"))
-    write_table(written.where(F.col("reject_reason").isNotNull()), table_folder(out, "quarantine"))
-    return written
-
-
 def validate_runs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reject reason of every stored run; rejected runs quarantined."""
-    return _checked(validate_runs(read_runs(spark, data_dir)), output_dir(spark, "validate_runs", out_dir))
+    return write_checked(validate_runs(read_runs(spark, data_dir)), output_dir(spark, "validate_runs", out_dir))
 
 
 def validate_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reject reason of every stored split; rejected splits quarantined."""
-    return _checked(validate_splits(read_splits(spark, data_dir)), output_dir(spark, "validate_splits", out_dir))
+    return write_checked(validate_splits(read_splits(spark, data_dir)), output_dir(spark, "validate_splits", out_dir))
 
 
 def validate_pushups_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reject reason of every stored pushup row; rejected rows quarantined."""
-    return _checked(validate_pushups(read_pushups(spark, data_dir)), output_dir(spark, "validate_pushups", out_dir))
+    return write_checked(validate_pushups(read_pushups(spark, data_dir)), output_dir(spark, "validate_pushups", out_dir))
 
 
 # The three stored tables, in creation order, with their fixed schemas.

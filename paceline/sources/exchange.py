@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from paceline import schemas
 from paceline.functions.dates import local_timestamp
-from paceline.functions.numbers import is_finite
 from paceline.operators.validate import run_reject_reason, split_reject_reason, valid_runs
 from paceline.sources.store import table_folder, write_table
 from paceline.sources.tables import with_derived_pace
@@ -32,7 +31,7 @@ def _clock(seconds: Column) -> Column:
 
 
 # The documents' clock format: zero-padded hours, minutes and seconds.
-DOC_CLOCK_PATTERN = r"^[0-9]{2}:[0-5][0-9]:[0-5][0-9]$"
+DOC_CLOCK_PATTERN = r"^[0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
 
 
 def doc_clock_seconds(text: Column) -> Column:
@@ -127,13 +126,20 @@ RUN_DOCUMENTS = T.StructType(
         T.StructField("athlete_id", T.LongType()),
         T.StructField("activity_id", T.LongType()),
         T.StructField("doc", RUN_DOC),
+        T.StructField("unreadable", T.StringType()),
     ]
 )
 
 
 def read_run_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Run documents from a folder of exported JSON lines, with the fixed document schema."""
-    return spark.read.schema(RUN_DOCUMENTS).json(path).where(F.col("kind") == "run")
+    """Run documents from a folder of exported JSON lines, with the fixed document schema.
+
+    ``document`` is the line as it stands. ``unreadable`` repeats it where it is no JSON or
+    a field does not have its type; such lines stay, unless they are another kind's.
+    """
+    parsed = F.from_json("value", RUN_DOCUMENTS, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable"})
+    docs = spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("document"), parsed.alias("line"))
+    return docs.select("line.*", "document").where(F.coalesce(F.col("kind") != "pushup", F.lit(True)))
 
 
 def import_run_documents(docs: DataFrame) -> dict[str, DataFrame]:
@@ -142,7 +148,9 @@ def import_run_documents(docs: DataFrame) -> dict[str, DataFrame]:
     ``runs``: accepted documents as run rows, pace recomputed. ``splits``: the
     splits of accepted documents whose splits all pass the split rules.
     ``quarantine``: documents failing the run rules, and the split lists of
-    documents with any failing split, with a reason.
+    documents with any failing split, with a reason and the whole document. A
+    document that cannot be read is one of these (``unreadable``), as is one of an
+    unknown kind (``unknown_kind``).
     """
     d = F.col("doc")
     parsed_splits = F.transform(
@@ -163,17 +171,25 @@ def import_run_documents(docs: DataFrame) -> dict[str, DataFrame]:
         d["distance_miles"].alias("distance_miles"),
         *[d[c].alias(c) for c in schemas.RUN_DETAIL_COLUMNS],
         F.coalesce(parsed_splits, F.array().cast(T.ArrayType(schemas.NESTED_SPLIT))).alias("splits"),
+        "kind",
+        "unreadable",
+        "document",
+    )
+    reason = (
+        F.when(F.col("unreadable").isNotNull(), F.lit("unreadable"))
+        .when(F.coalesce(F.col("kind") != "run", F.lit(True)), F.lit("unknown_kind"))
+        .when(F.col("ts").isNull(), F.lit("missing_field"))
+        .otherwise(run_reject_reason())
     )
-    reason = F.when(F.col("ts").isNull(), F.lit("missing_field")).otherwise(run_reject_reason())
-    judged = typed.withColumn("reject_reason", reason)
+    judged = typed.withColumn("reject_reason", reason).drop("kind", "unreadable")
     good = judged.where(F.col("reject_reason").isNull())
-    runs = with_derived_pace(good.withColumn("activity_date", F.to_date("ts")).withColumn("pace_s", F.lit(None).cast("int")))
+    runs = with_derived_pace(good.drop("document").withColumn("activity_date", F.to_date("ts")).withColumn("pace_s", F.lit(None).cast("int")))
     splits_ok = F.forall(
         "splits", lambda s: split_reject_reason(s["mile_number"], s["duration_s"], s["pace_s"]).isNull()
     )
     split_rows = good.where(splits_ok).select("activity_id", F.inline("splits")).select(*schemas.SPLIT_COLUMNS)
-    quarantine = judged.where(F.col("reject_reason").isNotNull()).select("activity_id", "athlete_id", "reject_reason").unionByName(
-        good.where(~splits_ok).select("activity_id", "athlete_id", F.lit("bad_split").alias("reject_reason"))
+    quarantine = judged.where(F.col("reject_reason").isNotNull()).select("activity_id", "athlete_id", "reject_reason", "document").unionByName(
+        good.where(~splits_ok).select("activity_id", "athlete_id", F.lit("bad_split").alias("reject_reason"), "document")
     )
     return {"runs": runs, "splits": split_rows, "quarantine": quarantine}
 
@@ -187,11 +203,16 @@ def import_json(spark: SparkSession, docs_path: str, out_dir: str) -> DataFrame:
 
 
 def _plain_decimal(x: Column) -> Column:
-    """A double as plain decimal text (no exponent) that reads back to the same double."""
-    text = F.regexp_replace(
-        F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    return F.when(x.isNull(), F.lit(None)).when(is_finite(x), text).otherwise(x.cast("string"))
+    """A double as plain decimal text (no exponent) that reads back to the same double.
+
+    The digits are those of the double's own text, with the point moved by its exponent.
+    """
+    text = x.cast("string")
+    part = lambda k: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", k)
+    digits, power = F.concat(part(2), part(3)), part(4).try_cast("int")
+    large = F.concat(F.rpad(digits, power + 1, "0"), F.lit("."), F.rpad(F.substring(digits, power + 2, F.length(digits)), F.greatest(F.length(digits) - power - 1, F.lit(1)), "0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(part(1), F.when(power >= 0, large).otherwise(small)))
 
 
 def _csv_text(field: T.StructField) -> Column:

@@ -31,3 +31,10 @@ def write_table(df: DataFrame, path: str, schema: StructType | None = None) -> D
 
 def table_folder(root: str, name: str) -> str:
     return path_join(root, name)
+
+
+def write_checked(df: DataFrame, out: str) -> DataFrame:
+    """Write rejected rows to quarantine and return every row with its reason."""
+    written = write_table(df, table_folder(out, "checked"))
+    write_table(written.where("reject_reason is not null"), table_folder(out, "quarantine"))
+    return written
