@@ -39,7 +39,7 @@ SCALE = 20
 #: States lie in [2 ** 31, 2 ** 63) and move 32 bits at a time.
 LOW = 1 << 31
 #: Words whose ids a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 PLAIN = "shard int, block int, start long, docs array<long>, lengths array<int>, ids array<int>"
 BLOCKS = "shard int, block int, start long, docs array<long>, lengths array<int>, states array<binary>, places array<int>, words binary, checksum long"
@@ -108,15 +108,16 @@ class WordEncoder:
 
         self.tokenizer, self.words = Tokenizer.from_str(spec), {"": b""}
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        missing = list({word for word in words if word not in self.words})
-        if missing:
-            if len(self.words) > REMEMBERED:
-                self.words, missing = {"": b""}, list(set(words))
-            for word, found in zip(missing, self.tokenizer.encode_batch(missing, add_special_tokens=False)):
-                self.words[word] = np.array(found.ids, np.int32).tobytes()
-        return b"".join(map(self.words.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers; new words of all texts are encoded together."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        found = set().union(*split)
+        if len(self.words) + len(found) > REMEMBERED:
+            self.words = {"": b""}
+        missing = [word for word in found if word not in self.words]
+        for word, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
+            self.words[word] = np.array(coded.ids, np.int32).tobytes()
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
@@ -137,9 +138,9 @@ def _plain_blocks(batches: Iterator[pa.RecordBatch], spec, end_id: int) -> Itera
 
     for batch in chunks(batches):
         shard = batch["shard"][0].as_py()
-        for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
+        for doc, ids in zip(batch["id"].to_pylist(), encode([text or "" for text in batch["text"].to_pylist()])):
             docs.append(doc)
-            parts.append(encode(text or "") + end)
+            parts.append(ids + end)
             held += len(parts[-1]) // 4
             if held >= BLOCK_IDS:
                 yield row()
