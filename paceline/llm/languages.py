@@ -28,7 +28,7 @@ from paceline.llm.tables import read_corpus_table
 #: Label of a text without letters.
 UNDETERMINED = "und"
 #: Labelled documents to learn from, for each language, and characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 500, 4000
+SAMPLE_DOCS, SAMPLE_CHARS = 150, 2000
 #: Weights for each language; features share them by hash.
 FEATURES = 1 << 16
 #: Words in a training sequence, and passes over all sequences.
