@@ -11,10 +11,10 @@ the language with the largest mean.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from paceline.llm.rolling import chunks
+from paceline.llm.rolling import chunks, mixed
 from paceline.llm.tables import read_corpus_table
 
 #: Label of a text without letters.
@@ -35,6 +35,8 @@ FEATURES = 1 << 16
 SEQUENCE, EPOCHS = 32, 3
 #: Words whose scores a worker remembers.
 REMEMBERED = 200_000
+#: Longer runs of letters are not learned from.
+LONGEST = 40
 #: Words that the messages cross in one step.
 STRIDE = 256
 
@@ -49,14 +51,31 @@ class LanguageModel:
         self.weights = np.zeros((FEATURES, len(languages)), np.float32)
         self.moves = np.zeros((len(languages), len(languages)))
 
-    def features(self, word: str) -> list[int]:
-        edged = f"^{word}$"
-        names = {edged[:k] for k in (2, 3, 4)} | {edged[-k:] for k in (2, 3, 4)} | {edged[k : k + 3] for k in range(len(edged) - 2)} | {word[k : k + 2] for k in range(len(word) - 1)}
-        names.add(f"lexicon {self.lexicon.get(word)}")
-        return [zlib.crc32(name.encode()) % FEATURES for name in sorted(names)]
-
-    def scores(self, word: str) -> np.ndarray:
-        return self.weights[self.features(word)].sum(0)
+    def features(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Features of all words, and the position of the word that has each.
+
+        With marks around a word, the two and three characters at its ends are n-grams
+        like those inside; four characters count at the ends only.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        chars = np.frombuffer("".join([f"^{word}$" for word in words]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        owner = np.repeat(np.arange(len(words)), sizes)
+        last = np.cumsum(sizes) - 1
+        # A character has 21 bits at most, so two or three fit into one number.
+        pairs = chars[:-1] << np.uint64(21) | chars[1:]
+        triples = pairs[:-1] << np.uint64(21) | chars[2:]
+        two, three = owner[:-1] == owner[1:], owner[:-2] == owner[2:]
+        long = np.flatnonzero(sizes > 3)
+        begin, end = last[long] - sizes[long] + 1, last[long] - 3
+        ends = mixed(triples[np.concatenate([begin, end])]) + chars[np.concatenate([begin, end]) + 3]
+        known = np.array([self.lexicon.get(word, -1) + 1 for word in words], np.uint64)
+        keys = np.concatenate([pairs[two], triples[three], ends, known])
+        return (mixed(keys) % np.uint64(FEATURES)).astype(np.int64), np.concatenate([owner[:-1][two], owner[:-2][three], long, long, np.arange(len(words))])
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """The weight of each language for each word."""
+        features, owner = self.features(words)
+        return np.stack([np.bincount(owner, weights[features], len(words)) for weights in self.weights.T], axis=1)
 
 
 def messages(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -109,7 +128,7 @@ def fit(samples: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     rng = np.random.default_rng(seed)
     model = LanguageModel(sorted({language for language, _ in samples}))
     number = {language: k for k, language in enumerate(model.languages)}
-    texts = [(number[language], WORDS.findall(text.lower())) for language, text in samples]
+    texts = [(number[language], [word for word in WORDS.findall(text.lower()) if len(word) <= LONGEST]) for language, text in samples]
     spread = defaultdict(Counter)
     for language, words in texts:
         for word in set(words):
@@ -117,7 +136,7 @@ def fit(samples: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     for word, found in spread.items():
         language, most = found.most_common(1)[0]
         if most >= 5 and most >= 0.9 * found.total():
-            model.lexicon[word] = model.languages[language]
+            model.lexicon[word] = language
 
     stretches = []
     for language, words in texts:
@@ -130,10 +149,13 @@ def fit(samples: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     flat += flat[: -len(flat) % SEQUENCE]
     if len(model.languages) < 2 or len(flat) < SEQUENCE:
         return model
-    known = {word: k for k, word in enumerate({word for _, word in flat})}
-    lists = [model.features(word) for word in known]
-    widest = max(map(len, lists))
-    table = np.array([x + [FEATURES] * (widest - len(x)) for x in lists])
+    known = {word: k for k, word in enumerate(sorted({word for _, word in flat}))}
+    found, owner = model.features(list(known))
+    order = np.argsort(owner, kind="stable")
+    found, owner, counts = found[order], owner[order], np.bincount(owner)
+    widest = counts.max()
+    table = np.full((len(known), widest), FEATURES)
+    table[owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]] = found
     labels = np.array([language for language, _ in flat]).reshape(-1, SEQUENCE)
     words = np.array([known[word] for _, word in flat]).reshape(-1, SEQUENCE)
 
@@ -182,20 +204,21 @@ def _labelled(batches: Iterator[pa.RecordBatch], model, text: str, schema: list[
     model = model.value
     places, table = {}, np.zeros((REMEMBERED, len(model.languages)), np.float32)
     for batch in chunks(batches, text):
-        texts = [[w for w in WORDS.findall((t or "").lower())] for t in batch[text].to_pylist()]
-        new = {w for words in texts for w in words if w not in places}
+        texts = [WORDS.findall((t or "").lower()) for t in batch[text].to_pylist()]
+        used = set().union(*texts)
+        new = used.difference(places)
         if len(places) + len(new) > len(table):
-            places, new = {}, {w for words in texts for w in words}
+            places, new = {}, used
             table = np.zeros((max(REMEMBERED, len(new)), len(model.languages)), np.float32)
-        for word in new:
-            # A run of numerals such as fractions is no word.
-            places[word] = len(places) if any(map(str.isalpha, word)) else -1
-            table[places[word]] = model.scores(word) if places[word] >= 0 else 0
-        counts, at = np.zeros(len(texts), np.int64), []
-        for k, words in enumerate(texts):
-            own = [p for p in map(places.__getitem__, words) if p >= 0]
-            counts[k] = len(own)
-            at += own
+        # A run of numerals such as fractions is no word.
+        words = [word for word in new if word.isalpha() or any(map(str.isalpha, word))]
+        if words and model.languages:
+            table[len(places) : len(places) + len(words)] = model.scores(words)
+        fresh = dict(zip(words, range(len(places), len(places) + len(words))))
+        places |= dict.fromkeys(new, -1) | fresh
+        rows = np.repeat(np.arange(len(texts)), [*map(len, texts)])
+        at = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64, len(rows))
+        counts, at = np.bincount(rows[at >= 0], minlength=len(texts)), at[at >= 0]
         chosen, share = np.full(len(texts), -1), np.zeros(len(texts))
         full = np.flatnonzero(counts)
         if len(full) and model.languages:
