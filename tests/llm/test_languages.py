@@ -28,10 +28,15 @@ def test_code_switched_text(spark, medium_dir, model):
     words = [(language, w) for language, text in texts.items() for w in WORDS.findall(text.lower())[:40]]
     first = np.zeros(len(words), bool)
     first[0] = True
-    found = word_probabilities(model, np.array([model.scores(w) for _, w in words], float), first).argmax(1)
+    found = word_probabilities(model, model.scores([w for _, w in words]), first).argmax(1)
     assert np.mean([model.languages[k] == language for k, (language, _) in zip(found, words)]) > 0.9
 
 
+def test_scores_do_not_depend_on_the_other_words(model):
+    words = ["the", "a", "häuser", "𝒳yz", "rue", "x" * 3000]
+    assert np.allclose(model.scores(words), np.concatenate([model.scores([w]) for w in words]))
+
+
 def test_probabilities_equal_the_sum_over_all_paths():
     rng = np.random.default_rng(1)
     model = LanguageModel(["a", "b", "c"])
