@@ -23,6 +23,7 @@ from paceline.operators.records import (
 )
 from paceline.operators.validate import VALID_RUNS_SQL, valid_runs
 from paceline.plans.params import DEFAULT_AS_OF, REPORT_DAYS, as_of_date
+from paceline.sources.store import output_dir, table_folder, write_table
 from paceline.sources.tables import read_runs, with_derived_pace
 
 
@@ -52,8 +53,11 @@ def report_rows(runs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def weekly_report(runs: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS, by: Sequence[str] = ("athlete_id",)) -> DataFrame:
-    """Totals, means and record runs of the trailing days, one row per group with a run."""
-    rows = report_rows(trailing_days(runs, as_of, days), by)
+    """Totals, means and record runs of the trailing days, one row per group with a run.
+
+    With no grouping columns the report covers the whole log; without runs there is no row.
+    """
+    rows = report_rows(trailing_days(runs, as_of, days), by).where("total_runs > 0")
     return rows.select(*by, *REPORT_COLUMNS, *report_id_columns())
 
 
@@ -123,9 +127,13 @@ def format_report(runs: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = REPOR
     )
 
 
-def weekly_report_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:
-    """Weekly report for every athlete from the stored runs."""
-    return weekly_report(read_runs(spark, data_dir), as_of, days)
+def weekly_report_job(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS, out_dir: str | None = None
+) -> DataFrame:
+    """Weekly report for every athlete from the stored runs; its display lines are written to ``lines``."""
+    runs = read_runs(spark, data_dir)
+    write_table(format_report(runs, as_of, days), table_folder(output_dir(spark, "weekly_report", out_dir), "lines"))
+    return weekly_report(runs, as_of, days)
 
 
 def weekly_report_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

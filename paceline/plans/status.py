@@ -24,6 +24,7 @@ from paceline.plans.params import (
     check_range,
 )
 from paceline.plans.reports import trailing_days
+from paceline.sources.store import output_dir, table_folder, write_table
 from paceline.sources.tables import read_athletes, read_pushups, read_runs, with_derived_pace
 
 STATS_COLUMNS = [
@@ -255,9 +256,14 @@ def status_view_job(
     as_of: str = DEFAULT_AS_OF,
     view_days: int = REPORT_DAYS,
     stats_days: int = STATUS_DAYS,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """The status screen rows for every athlete."""
-    return status_view(read_runs(spark, data_dir), read_pushups(spark, data_dir), as_of, view_days, stats_days)
+    """The status screen rows for every athlete; its display lines are written to ``daily_lines`` and ``stats_lines``."""
+    runs, pushups = read_runs(spark, data_dir), read_pushups(spark, data_dir)
+    out = output_dir(spark, "status_view", out_dir)
+    for name, lines in zip(("daily_lines", "stats_lines"), status_screen(runs, pushups, as_of, view_days, stats_days)):
+        write_table(lines, table_folder(out, name))
+    return status_view(runs, pushups, as_of, view_days, stats_days)
 
 
 def format_daily_activity_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:

@@ -61,25 +61,26 @@ def feed_import_tables(
 def feed_import(feed: DataFrame, details: DataFrame, runs: DataFrame, splits: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Run the batch import and write every output table under ``out_dir``; returns them read back.
 
-    The normalized feed is written once and every output is derived from the
-    written copy, so the parsing runs once and later stages start from files.
+    The normalized feed and the incoming rows of both upserts are written once and
+    every output is derived from the written copies: an upsert uses its incoming
+    rows twice, so the parsing and ranking behind them would run twice as well.
     """
     normalized = write_table(normalize_feed(feed), table_folder(out_dir, "normalized"))
-    latest = latest_per_activity(accepted_runs(normalized))
+    latest = write_table(latest_per_activity(accepted_runs(normalized)), table_folder(out_dir, "incoming_runs"))
+    incoming = write_table(batch_splits(latest, details), table_folder(out_dir, "incoming_splits"))
     tables = {
         "quarantine": normalized.where(F.col("reject_reason").isNotNull()),
         "summary": import_summary(normalized),
         "runs": upsert_runs(runs, latest),
-        "splits": upsert_splits(splits, batch_splits(latest, details)),
+        "splits": upsert_splits(splits, incoming),
     }
     written_schemas = {"runs": schemas.RUNS, "splits": schemas.SPLITS}
     return {name: write_table(df, table_folder(out_dir, name), written_schemas.get(name)) for name, df in tables.items()}
 
 
-def upsert_feed_splits(feed: DataFrame, details: DataFrame, splits: DataFrame) -> DataFrame:
-    """Stored splits upserted with the latest detail splits of every activity with an accepted record."""
-    latest = latest_per_activity(accepted_runs(normalize_feed(feed)))
-    return upsert_splits(splits, batch_splits(latest, details))
+def landed_splits(feed: DataFrame, details: DataFrame) -> DataFrame:
+    """The latest detail splits of every activity with an accepted record."""
+    return batch_splits(accepted_runs(normalize_feed(feed)), details)
 
 
 def insert_feed_runs(feed: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,8 +108,9 @@ def feed_import_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def upsert_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The splits table after upserting the latest feed detail splits."""
     out = output_dir(spark, "upsert_splits", out_dir)
-    table = upsert_feed_splits(read_feed(spark, data_dir), read_feed_details(spark, data_dir), read_splits(spark, data_dir))
-    return write_table(table, table_folder(out, "splits"), schemas.SPLITS)
+    incoming = landed_splits(read_feed(spark, data_dir), read_feed_details(spark, data_dir))
+    incoming = write_table(incoming, table_folder(out, "incoming_splits"))
+    return write_table(upsert_splits(read_splits(spark, data_dir), incoming), table_folder(out, "splits"), schemas.SPLITS)
 
 
 def insert_runs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -112,3 +112,10 @@ def test_grouped_equals_single_athlete(week):
     both = reports.weekly_report(runs.unionByName(other), AS_OF, 7).where("athlete_id = 7").drop("athlete_id").collect()
     alone = reports.weekly_report(runs, AS_OF, 7).drop("athlete_id").collect()
     assert both == alone
+
+
+def test_report_over_the_whole_log(week):
+    _, runs, _ = week
+    whole = reports.weekly_report(runs, AS_OF, 7, by=()).collect()
+    assert whole == reports.weekly_report(runs, AS_OF, 7).drop("athlete_id").collect()
+    assert reports.weekly_report(runs, "2001-01-01 00:00:00", 7, by=()).collect() == []
