@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm.postings import lists
-from paceline.llm.rolling import chunks
+from paceline.llm.rolling import chunks, text_bytes
 from paceline.llm.tables import read_corpus_table, tokenizer_file
 
 # The pattern that splits a text into words for this kind of vocabulary.
@@ -168,10 +168,14 @@ def _encoded(batches: Iterator[pa.RecordBatch], spec) -> Iterator[pa.RecordBatch
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], spec) -> Iterator[pa.RecordBatch]:
-    label = encoder(spec.value).automaton.labels.__getitem__
+    labels = encoder(spec.value).automaton.labels
+    labels = pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.large_binary())
     for batch in batches:
-        texts = [b"".join(map(label, ids or ())).decode(errors="replace") for ids in batch["token_ids"].to_pylist()]
-        yield pa.record_batch([batch["id"], batch["token_ids"], pa.array(texts, pa.string())], names=["id", "token_ids", "decoded"])
+        ids = batch["token_ids"]
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        data, starts = text_bytes(labels.take(ids.flatten()))
+        texts = [data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts[ends[:-1]], starts[ends[1:]])]
+        yield pa.record_batch([batch["id"], ids, pa.array(texts, pa.string())], names=["id", "token_ids", "decoded"])
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
