@@ -193,10 +193,18 @@ def fit(samples: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Fit a model on at most sample_docs texts of each language, SAMPLE_CHARS characters of each, chosen by hash."""
+    """Fit a model on at most sample_docs different texts of each language, chosen by hash.
+
+    Of a long text it takes SAMPLE_CHARS characters from a place that also goes by hash, so
+    a beginning that many texts share does not weigh more than the rest.
+    """
     texts = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).where("lang is not null and text is not null")
-    texts = texts.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("place"))
-    chosen = texts.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))).where(F.col("n") <= sample_docs)
+    texts = texts.withColumn("place", F.xxhash64("text"))
+    first = Window.partitionBy("lang").orderBy("place")
+    chosen = texts.select("lang", "place").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample_docs)
+    begin = F.pmod(F.xxhash64("place"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    part = F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS))
+    chosen = texts.join(F.broadcast(chosen), ["lang", "place"]).groupBy("lang", "n").agg(F.min(part).alias("text"))
     return fit([(r["lang"], r["text"]) for r in chosen.orderBy("lang", "n").collect()])
 
 

@@ -7,6 +7,7 @@ import itertools
 import numpy as np
 import pytest
 
+from paceline.llm import languages
 from paceline.llm.languages import LanguageModel, WORDS, document_languages_job, fit_languages, label_languages, messages, word_probabilities
 
 
@@ -73,3 +74,14 @@ def test_odd_rows(spark, model):
     assert label_languages(docs.limit(0), model).collect() == []
     unlearned = fit_languages(spark.createDataFrame([(None, "a"), ("en", None)], "lang string, text string"))
     assert {r.lang_pred for r in label_languages(docs, unlearned).collect()} == {"und"}
+
+
+def test_sample_of_different_texts_and_places(spark, monkeypatch):
+    monkeypatch.setattr(languages, "fit", lambda samples: samples)
+    rows = [("en", f"copy {k % 3}") for k in range(300)] + [("en", f"text {k}") for k in range(20)]
+    chosen = fit_languages(spark.createDataFrame(rows, "lang string, text string"), sample_docs=23)
+    assert sorted(chosen) == sorted(set(rows))
+    rows = [("en", "header " * 1000 + f"{k} " + "body " * 1400) for k in range(40)]
+    chosen = fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(chosen) == 40 and all(len(text) == languages.SAMPLE_CHARS for _, text in chosen)
+    assert 5 < sum("body" in text for _, text in chosen) and 5 < sum("header" in text for _, text in chosen)
