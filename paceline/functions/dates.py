@@ -14,12 +14,14 @@ DASH_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 TWO_DIGIT_YEAR_PIVOT = 69
 
 # Landed ISO local time: date, optional 'T' or space and HH:MM[:SS], optional
-# fraction, optional 'Z' or an offset written +HH:MM or +HHMM.
+# fraction, optional 'Z' or an offset written +HH:MM or +HHMM. After a time the offset
+# may be hours alone; after a date alone, such a text is a date cut short.
 ISO_LOCAL_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
+    r"^(?![0-9-]{10}(?:\.[0-9]+)?[+-][0-9]{2}\z)"
+    r"([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?"
     r"(?:\.[0-9]+)?"
-    r"(?:(Z)|([+-])([0-9]{2}):?([0-9]{2}))?\z"
+    r"(?:(Z)|([+-])([0-9]{2})(?::?([0-9]{2}))?)?\z"
 )
 
 
@@ -120,7 +122,7 @@ def timestamp_of_parts(parts: Column) -> Column:
 def offset_of_parts(parts: Column) -> Column:
     """Written offset in minutes from ISO parts: 0 for 'Z' or none."""
     sign = F.when(F.get(parts, 6) == "-", F.lit(-1)).otherwise(F.lit(1))
-    return (sign * F.coalesce(_part(parts, 7) * 60 + _part(parts, 8), F.lit(0))).cast("int")
+    return (sign * (F.coalesce(_part(parts, 7), F.lit(0)) * 60 + F.coalesce(_part(parts, 8), F.lit(0)))).cast("int")
 
 
 def local_timestamp(text: Column | str) -> Column:

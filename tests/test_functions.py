@@ -58,6 +58,14 @@ def test_local_timestamps(spark):
     assert off[:6] == [-240, -240, 0, 0, 330, 0] and off[6:] == [None] * 7
 
 
+def test_offsets_of_hours_alone_follow_a_time(spark):
+    texts = ["2025-06-07T22:20:00.43-04", "2025-06-07 22:20+09", "2025-06-07-04:00", "2025-06-07+0530",
+             "2025-06-07-04", "2025-06-07.5+04", "2025-06-07T22:20:00.866+1", "2025-06-07T22:20:00.4-05:"]
+    evening, midnight = dt.datetime(2025, 6, 7, 22, 20), dt.datetime(2025, 6, 7)
+    assert values(spark, texts, local_timestamp) == [evening, evening, midnight, midnight] + [None] * 4
+    assert values(spark, texts, utc_offset_minutes) == [-240, 540, -240, 330] + [None] * 4
+
+
 def test_clean_dates(spark):
     received = dt.datetime(2025, 6, 7, 9, 30, 15, 123456)
     texts = ["6/7/25", "2025-6-7", "06/07/68", "06/07/69", None, "", "06/07/2025", "02/30/25", "20250607", " ",
