@@ -88,24 +88,21 @@ def test_odd_texts(spark, slice_pairs):
     assert found == dict(zip([*range(len(ODD)), None], expected([*ODD, "no id"])))
 
 
-def test_documents(spark, small_dir, monkeypatch):
+def test_documents(spark, small_dir):
     docs = read_corpus_table(spark, small_dir, "documents")
     rows = docs.collect()
     found = {r[0]: tuple(r)[1:] for r in alignment.align_tokens(docs, *paths()).collect()}
     assert found == dict(zip([r.doc_id for r in rows], expected([r.text for r in rows])))
 
 
-def test_a_full_table_loses_no_counts(monkeypatch):
+def test_a_full_encoder_forgets_and_goes_on(monkeypatch):
     files = [open(path, mode).read() for path, mode in zip(paths(), ("r", "rb"))]
-    table = alignment.PieceTable(alignment.Vocabularies(*files))
+    encoder = alignment.Encoder(alignment.Vocabularies(*files))
+    texts = ["one two three", "four five six seven", "one two", "", "one ▁", "eight one"]
+    together = [(ids.tolist(), n.tolist()) for ids, n in encoder.encode(texts)]
     monkeypatch.setattr(alignment, "REMEMBERED", 3)
-    monkeypatch.setattr(alignment, "piece_table", lambda *_: table)
-    monkeypatch.setattr(alignment, "chunks", iter)
-    batches = [alignment.pa.record_batch({"text": [text]}) for text in ["one two three", "four five six seven", "one two"]]
-    specs = type("Broadcast", (), {"value": files})
-    counted = [*alignment._counted(iter(batches), specs)]
-    assert len(counted) > 1
-    assert sum(sum(batch["same"][0].as_py()) + sum(batch["counts"][0].as_py()) for batch in counted) == sum(row[3] for row in expected([b["text"][0].as_py() for b in batches]))
+    apart = [[(ids.tolist(), n.tolist()) for ids, n in encoder.encode([text])] for text in texts]
+    assert together == [(sum((row[side][0] for row in apart), []), sum((row[side][1] for row in apart), [])) for side in (0, 1)]
 
 
 def test_empty_table(spark):
