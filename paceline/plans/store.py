@@ -19,8 +19,10 @@ from paceline.operators.feed import (
 from paceline.operators.upsert import insert_runs, orphan_splits, upsert_runs, upsert_splits
 from paceline.operators.validate import validate_pushups, validate_runs, validate_splits
 from paceline.plans.feed_quality import import_summary
+from paceline.sources.landing import read_json_feed
 from paceline.sources.store import output_dir, table_folder, write_checked, write_table
 from paceline.sources.tables import (
+    distinct_by,
     read_feed,
     read_feed_details,
     read_pushups,
@@ -78,6 +80,23 @@ def feed_import(feed: DataFrame, details: DataFrame, runs: DataFrame, splits: Da
     return {name: write_table(df, table_folder(out_dir, name), written_schemas.get(name)) for name, df in tables.items()}
 
 
+def json_feed_import(
+    spark: SparkSession, feed_path: str, details_path: str, runs: DataFrame, splits: DataFrame, out_dir: str
+) -> dict[str, DataFrame]:
+    """The batch import from JSON landing files instead of landed tables.
+
+    Writes the tables of `feed_import` and ``unreadable``: each piece of input that is not
+    valid JSON, as it landed, with the kind of records it should have held.
+    """
+    landed = {}
+    for kind, path, schema in (("summary", feed_path, schemas.FEED_ACTIVITIES), ("detail", details_path, schemas.FEED_DETAILS)):
+        landed[kind] = write_table(read_json_feed(spark, path, schema), table_folder(out_dir, f"landed_{kind}"))
+    broken = [rows.where("unreadable is not null").select(F.lit(kind).alias("kind"), F.col("unreadable").alias("document")) for kind, rows in landed.items()]
+    unreadable = write_table(broken[0].unionByName(broken[1]), table_folder(out_dir, "unreadable"))
+    feed, details = (distinct_by(rows.where("unreadable is null").drop("unreadable"), "ingest_seq") for rows in landed.values())
+    return feed_import(feed, details, runs, splits, out_dir) | {"unreadable": unreadable}
+
+
 def landed_splits(feed: DataFrame, details: DataFrame) -> DataFrame:
     """The latest detail splits of every activity with an accepted record."""
     return batch_splits(accepted_runs(normalize_feed(feed)), details)

@@ -44,7 +44,7 @@ class PushupTotalsSink:
         if previous is None:
             before = self.spark.createDataFrame([], TOTALS_SCHEMA)
         else:
-            before = self.spark.read.schema(TOTALS_SCHEMA).parquet(path_join(previous, "totals"))
+            before = self.spark.read.schema(TOTALS_SCHEMA).parquet(path_join(previous.folder, "totals"))
         totals = (
             before.unionByName(added)
             .groupBy("athlete_id", "activity_date")
@@ -71,10 +71,10 @@ def run_stream_pushup_totals(spark: SparkSession, entries_path: str, root: str,
 
 def pushup_totals(spark: SparkSession, root: str) -> DataFrame:
     """The latest committed totals (empty before the first batch)."""
-    folder = BatchLog(spark, root).latest()
-    if folder is None:
+    done = BatchLog(spark, root).latest()
+    if done is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(path_join(folder, "totals"))
+    return spark.read.schema(TOTALS_SCHEMA).parquet(path_join(done.folder, "totals"))
 
 
 def stream_pushup_totals_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paceline.functions.dates import SLASH_DATE_PATTERN, local_timestamp
 from paceline.plans.manual import ingest_run_entries_job
 from paceline.sources.exchange import _plain_decimal, import_run_documents, read_run_documents
-from paceline.streaming.batches import BatchLog
+from paceline.streaming.batches import BatchLog, Commit
 from paceline.streaming.feed import stream_source
 
 
@@ -53,8 +53,9 @@ def test_a_missing_commit_log_stops_later_batches(spark, scratch):
     assert log.previous(0) is None
     with pytest.raises(RuntimeError, match="no commit"):
         log.previous(3)
-    log.commit(0, "first")
-    assert log.previous(3) == "first"
+    log.commit(2, "first", {"runs": {0: "a", 7: "b"}})
+    assert log.previous(3) == log.latest() == Commit("first", {"runs": {0: "a", 7: "b"}})
+    assert log.is_committed(2) and not log.is_committed(3)
 
 
 def test_rejected_entries_are_quarantined(spark, scratch):
