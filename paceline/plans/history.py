@@ -45,11 +45,6 @@ def latest_n(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int)
     return df.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
 
-def newest_first(df: DataFrame, tiebreak: str) -> DataFrame:
-    """Sort newest first by ``ts``, then by ``tiebreak`` descending (the last step of a listing)."""
-    return df.orderBy(F.col("ts").desc(), F.col(tiebreak).desc())
-
-
 def runs_with_splits(runs: DataFrame, splits: DataFrame) -> DataFrame:
     """Runs with their stored splits nested in mile order; an empty list when a run has none.
 
@@ -93,6 +88,33 @@ def pushup_listing(
     )
 
 
+def latest_entries(
+    runs: DataFrame,
+    splits: DataFrame,
+    pushups: DataFrame,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    limit: int = LISTING_LIMIT,
+) -> DataFrame:
+    """The newest runs with their splits and the newest pushup entries of the whole log, newest first.
+
+    Each partition picks its own newest rows before they meet, and only the listed runs'
+    splits are nested. Repeated pushup rows each take a place.
+    """
+    check_range("limit", limit, 1, MAX_LISTING_LIMIT)
+
+    def newest(rows: DataFrame, *ties: str) -> DataFrame:
+        order = [F.col(c).desc() for c in ("ts", *ties)]
+        # The window sees no more than `limit` rows.
+        return rows.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+    listed = newest(with_derived_pace(valid_runs(filter_date_range(runs, start_date, end_date))), "activity_id")
+    entries = newest(positive_pushups(filter_date_range(pushups, start_date, end_date)), "reps", "athlete_id")
+    both = runs_with_splits(listed, splits).withColumn("kind", F.lit("run")).unionByName(entries.withColumn("kind", F.lit("pushup")), allowMissingColumns=True)
+    columns = ["kind", "position", "athlete_id", "ts", "activity_id", "distance_miles", "duration_s", "pace_s", "splits", "reps"]
+    return both.select(*columns).orderBy(F.desc("kind"), "position")
+
+
 def _daily_rows(runs: DataFrame, pushups: DataFrame) -> DataFrame:
     """Valid runs and positive pushup rows tagged by kind, keyed by athlete and date."""
     run_side = valid_runs(runs).select(
@@ -326,6 +348,18 @@ def run_listing_job(
     return run_listing(read_runs(spark, data_dir), read_splits(spark, data_dir), start_date, end_date, limit)
 
 
+def latest_entries_job(
+    spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None, limit: int = LISTING_LIMIT
+) -> DataFrame:
+    """The newest runs and pushup entries of the whole log."""
+    return latest_entries(read_runs(spark, data_dir), read_splits(spark, data_dir), read_pushups(spark, data_dir), start_date, end_date, limit)
+
+
+def runs_with_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid stored run with its splits nested in mile order."""
+    return runs_with_splits(with_derived_pace(valid_runs(read_runs(spark, data_dir))), read_splits(spark, data_dir))
+
+
 def pushup_listing_job(
     spark: SparkSession,
     data_dir: str,

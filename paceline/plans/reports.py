@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import week_start
+from paceline.functions.dates import month_start, week_start
 from paceline.functions.durations import mmss_text, unpadded_hms_text
 from paceline.functions.pace import derive_pace
 from paceline.functions.text import one_decimal, short_date, whole_number
@@ -21,10 +21,10 @@ from paceline.operators.records import (
     report_id_columns,
     run_report_aggregates,
 )
-from paceline.operators.validate import VALID_RUNS_SQL, valid_runs
+from paceline.operators.validate import VALID_RUNS_SQL, positive_pushups, valid_runs
 from paceline.plans.params import DEFAULT_AS_OF, REPORT_DAYS, as_of_date
 from paceline.sources.store import output_dir, table_folder, write_table
-from paceline.sources.tables import read_runs, with_derived_pace
+from paceline.sources.tables import read_pushups, read_runs, with_derived_pace
 
 
 def trailing_days(df: DataFrame, as_of: str, days: int, column: str = "activity_date") -> DataFrame:
@@ -90,6 +90,58 @@ def all_time_records(runs: DataFrame) -> DataFrame:
     )
 
 
+#: A run's value for each record; the greater is the better one.
+RECORD_SCORES = {
+    "fastest": "-cast(pace_s AS double)",
+    "longest": "distance_miles",
+    "highest_cadence": "CASE WHEN cadence_avg > 0 THEN cast(cadence_avg AS double) END",
+}
+
+
+def record_progression(runs: DataFrame) -> DataFrame:
+    """Every run that set or equalled one of its athlete's records at its time.
+
+    Records are found in two passes, so that the history of a large shared account is
+    spread over tasks: the best values of each month first, which carry the record into
+    the next months, and then the runs of each month against that and each other.
+    """
+    scores = F.struct(*[F.expr(score).alias(kind) for kind, score in RECORD_SCORES.items()])
+    scored = with_derived_pace(valid_runs(runs)).select("athlete_id", "activity_id", "ts", month_start("ts").alias("month"), scores.alias("score"))
+    best = scored.groupBy("athlete_id", "month").agg(*[F.max(f"score.{kind}").alias(kind) for kind in RECORD_SCORES])
+    months_before = Window.partitionBy("athlete_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = best.select("athlete_id", "month", F.struct(*[F.max(kind).over(months_before).alias(kind) for kind in RECORD_SCORES]).alias("carried"))
+    runs_before = Window.partitionBy("athlete_id", "month").orderBy("ts", "activity_id").rowsBetween(Window.unboundedPreceding, -1)
+    kinds = [
+        F.struct(
+            F.lit(kind).alias("kind"),
+            F.col(f"score.{kind}").alias("value"),
+            F.greatest(F.max(f"score.{kind}").over(runs_before), F.col(f"carried.{kind}")).alias("previous_value"),
+        )
+        for kind in RECORD_SCORES
+    ]
+    rows = scored.join(carried, ["athlete_id", "month"]).select("athlete_id", "activity_id", "ts", F.array(*kinds).alias("kinds"))
+    rows = rows.select("athlete_id", "activity_id", "ts", F.inline("kinds")).where("value >= previous_value or (value is not null and previous_value is null)")
+    return rows.select("athlete_id", "kind", "activity_id", "ts", *[F.abs(c).alias(c) for c in ("value", "previous_value")])
+
+
+def weekly_pushup_report(pushups: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:
+    """Pushup totals, mean per entry and best day of the trailing days for every athlete with an entry in them."""
+    daily = positive_pushups(trailing_days(pushups, as_of, days)).groupBy("athlete_id", "activity_date").agg(
+        F.count(F.lit(1)).alias("entries"), F.sum("reps").alias("reps")
+    )
+    rows = daily.groupBy("athlete_id").agg(
+        F.sum("entries").alias("entries"), F.sum("reps").alias("total_reps"), F.max(F.struct("reps", "activity_date")).alias("best")
+    )
+    return rows.select(
+        "athlete_id",
+        "entries",
+        "total_reps",
+        (F.col("total_reps") / F.col("entries")).alias("avg_reps"),
+        F.col("best.activity_date").alias("best_day"),
+        F.col("best.reps").alias("best_day_reps"),
+    )
+
+
 def format_report(runs: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:
     """Display lines of the weekly report: statistics and up to three record sentences per athlete."""
     rows = report_rows(trailing_days(runs, as_of, days), ["athlete_id"])
@@ -146,6 +198,16 @@ def all_time_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_time_records(read_runs(spark, data_dir))
 
 
+def record_progression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every athlete's records developed."""
+    return record_progression(read_runs(spark, data_dir))
+
+
+def weekly_pushup_report_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:
+    """The pushup side of the weekly report for every athlete."""
+    return weekly_pushup_report(read_pushups(spark, data_dir), as_of, days)
+
+
 def format_report_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:
     """Display lines of the weekly report for every athlete."""
     return format_report(read_runs(spark, data_dir), as_of, days)
@@ -188,3 +250,24 @@ SELECT athlete_id, count(*) AS run_count,
   max(CASE WHEN c = 1 AND cadence_avg > 0 THEN cadence_avg END) AS highest_cadence
 FROM ranked GROUP BY athlete_id
 """
+
+# Reference SQL (DuckDB): every run that set or equalled a record of its athlete.
+RECORD_PROGRESSION_SQL = """
+WITH v AS (SELECT *, floor(duration_s / distance_miles) AS pace FROM (""" + VALID_RUNS_SQL + """)),
+k AS (
+  SELECT athlete_id, activity_id, ts, 'fastest' AS kind, -pace AS score FROM v
+  UNION ALL SELECT athlete_id, activity_id, ts, 'longest', distance_miles FROM v
+  UNION ALL SELECT athlete_id, activity_id, ts, 'highest_cadence', cadence_avg FROM v WHERE cadence_avg > 0),
+b AS (SELECT *, max(score) OVER (PARTITION BY athlete_id, kind ORDER BY ts, activity_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM k)
+SELECT athlete_id, kind, activity_id, ts, abs(score) AS value, abs(best) AS previous_value FROM b WHERE best IS NULL OR score >= best
+"""
+
+# Reference SQL (DuckDB): the pushup report as of 2025-06-28 12:00:00 over 7 days.
+WEEKLY_PUSHUP_REPORT_SQL = """
+WITH d AS (SELECT athlete_id, activity_date, count(*) AS n, sum(reps) AS reps FROM pushups
+           WHERE reps > 0 AND activity_date BETWEEN DATE '2025-06-21' AND DATE '2025-06-28' GROUP BY ALL),
+t AS (SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY reps DESC, activity_date DESC) AS place FROM d)
+SELECT athlete_id, CAST(sum(n) AS BIGINT) AS entries, CAST(sum(reps) AS BIGINT) AS total_reps, sum(reps) / sum(n) AS avg_reps,
+  max(CASE WHEN place = 1 THEN activity_date END) AS best_day, CAST(max(reps) AS BIGINT) AS best_day_reps
+FROM t GROUP BY athlete_id
+"""

@@ -8,6 +8,7 @@ outer join of two separately shuffled aggregates.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,31 +75,54 @@ def _window_activity(runs: DataFrame, pushups: DataFrame, as_of: str, days: int)
     )
 
 
-def trailing_stats(runs: DataFrame, pushups: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS) -> DataFrame:
-    """Run and pushup statistics of the trailing days, one row per athlete with activity in them."""
-    return _window_activity(runs, pushups, as_of, days).groupBy("athlete_id").agg(*_stats_aggregates())
+def trailing_stats(
+    runs: DataFrame, pushups: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS, by: Sequence[str] = ("athlete_id",)
+) -> DataFrame:
+    """Run and pushup statistics of the trailing days, one row per group with activity in them.
+
+    Without grouping columns there is exactly one row, with zeros where nothing was logged.
+    """
+    return _window_activity(runs, pushups, as_of, days).groupBy(*by).agg(*_stats_aggregates())
 
 
-def run_stats(runs: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS) -> DataFrame:
-    """Run count, total and mean distance of the trailing days per athlete."""
+def run_stats(runs: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS, by: Sequence[str] = ("athlete_id",)) -> DataFrame:
+    """Run count, total and mean distance of the trailing days; one row in all without grouping columns."""
     window = valid_runs(trailing_days(runs, as_of, days))
-    return window.groupBy("athlete_id").agg(
+    return window.groupBy(*by).agg(
         F.count(F.lit(1)).alias("runs_total"),
-        F.sum("distance_miles").alias("runs_total_distance"),
-        F.avg("distance_miles").alias("runs_avg_distance"),
+        F.coalesce(F.sum("distance_miles"), F.lit(0.0)).alias("runs_total_distance"),
+        F.coalesce(F.avg("distance_miles"), F.lit(0.0)).alias("runs_avg_distance"),
     )
 
 
-def pushup_stats(pushups: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS) -> DataFrame:
-    """Entry count, total and mean reps per entry of the trailing days per athlete."""
+def pushup_stats(pushups: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS, by: Sequence[str] = ("athlete_id",)) -> DataFrame:
+    """Entry count, total and mean reps per entry of the trailing days; one row in all without grouping columns."""
     window = positive_pushups(trailing_days(pushups, as_of, days))
-    return window.groupBy("athlete_id").agg(
+    return window.groupBy(*by).agg(
         F.count(F.lit(1)).alias("pushups_total"),
-        F.sum("reps").cast("bigint").alias("pushups_total_count"),
-        F.avg("reps").alias("pushups_avg_count"),
+        F.coalesce(F.sum("reps"), F.lit(0)).cast("bigint").alias("pushups_total_count"),
+        F.coalesce(F.avg("reps"), F.lit(0.0)).alias("pushups_avg_count"),
     )
 
 
+def _with_period(stats: DataFrame, as_of: str, days: int, by: Sequence[str] = ()) -> DataFrame:
+    """Statistics behind the number of days and the first and last instant they stand for."""
+    end = as_of_datetime(as_of)
+    return stats.select(
+        *by,
+        F.lit(days).cast("int").alias("days"),
+        F.lit(end - dt.timedelta(days=days)).cast("timestamp_ntz").alias("period_start"),
+        F.lit(end).cast("timestamp_ntz").alias("period_end"),
+        *STATS_COLUMNS,
+    )
+
+
+def log_status(runs: DataFrame, pushups: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS) -> DataFrame:
+    """The status of the whole log as one row, all athletes together."""
+    check_range("days", days, 1, MAX_STATUS_DAYS)
+    return _with_period(trailing_stats(runs, pushups, as_of, days, by=()), as_of, days)
+
+
 def activity_status(
     athletes: DataFrame, runs: DataFrame, pushups: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS
 ) -> DataFrame:
@@ -116,40 +140,22 @@ def activity_status(
         .select("athlete_id", F.lit("known").alias("kind"), F.lit(None).cast("double").alias("distance_miles"), F.lit(None).cast("int").alias("reps"))
     )
     rows = known.unionByName(_window_activity(runs, pushups, as_of, days))
-    end = as_of_datetime(as_of)
-    start = end - dt.timedelta(days=days)
-    return rows.groupBy("athlete_id").agg(*_stats_aggregates()).select(
-        "athlete_id",
-        F.lit(days).cast("int").alias("days"),
-        F.lit(start).cast("timestamp_ntz").alias("period_start"),
-        F.lit(end).cast("timestamp_ntz").alias("period_end"),
-        *STATS_COLUMNS,
-    )
+    return _with_period(rows.groupBy("athlete_id").agg(*_stats_aggregates()), as_of, days, ["athlete_id"])
 
 
-def daily_activity(runs: DataFrame, pushups: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:
-    """Per athlete and day of the window, the day's earliest run and earliest pushup entry.
+def first_per_day(runs: DataFrame, pushups: DataFrame) -> DataFrame:
+    """Per athlete and day, the earliest valid run and the earliest pushup entry side by side.
 
-    The window is on exact times, as_of - days x 24 h to as_of inclusive; a
-    date-range filter in front of it lets the scan skip older data. Nothing is
-    summed: each side shows its earliest row (ties to the lowest id or reps).
+    Nothing is summed; ties go to the lowest id or reps. A day without a run has distance 0
+    and one without pushups has 0 reps.
     """
-    end = as_of_datetime(as_of)
-    start = end - dt.timedelta(days=days)
-
-    def in_window(df: DataFrame) -> DataFrame:
-        return df.where(
-            F.col("activity_date").between(F.lit(start.date()), F.lit(end.date()))
-            & F.col("ts").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
-        )
-
-    run_side = with_derived_pace(valid_runs(in_window(runs))).select(
+    run_side = with_derived_pace(valid_runs(runs)).select(
         "athlete_id",
         "activity_date",
         F.struct("ts", "activity_id", "distance_miles", "duration_s", "pace_s").alias("run"),
         F.lit(None).cast("struct<ts:timestamp_ntz,reps:int>").alias("pushup"),
     )
-    pushup_side = positive_pushups(in_window(pushups)).select(
+    pushup_side = positive_pushups(pushups).select(
         "athlete_id",
         "activity_date",
         F.lit(None).cast("struct<ts:timestamp_ntz,activity_id:bigint,distance_miles:double,duration_s:int,pace_s:int>").alias("run"),
@@ -161,13 +167,36 @@ def daily_activity(runs: DataFrame, pushups: DataFrame, as_of: str = DEFAULT_AS_
     return first.select(
         "athlete_id",
         "activity_date",
+        F.col("run.activity_id").alias("activity_id"),
+        F.col("run.ts").alias("run_ts"),
         F.coalesce(F.col("run.distance_miles"), F.lit(0.0)).alias("distance_miles"),
         F.col("run.duration_s").alias("duration_s"),
         F.col("run.pace_s").alias("pace_s"),
+        F.col("pushup.ts").alias("pushup_ts"),
         F.coalesce(F.col("pushup.reps"), F.lit(0)).alias("reps"),
     )
 
 
+def daily_activity(runs: DataFrame, pushups: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:
+    """Per athlete and day of the window, the day's earliest run and earliest pushup entry.
+
+    The window is on exact times, as_of - days x 24 h to as_of inclusive; a
+    date-range filter in front of it lets the scan skip older data. Nothing is
+    summed: each side shows its earliest row (ties to the lowest id or reps).
+    """
+    end = as_of_datetime(as_of)
+    start = end - dt.timedelta(days=days)
+
+    def in_window(df: DataFrame) -> DataFrame:
+        return df.where(
+            F.col("activity_date").between(F.lit(start.date()), F.lit(end.date()))
+            & F.col("ts").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+        )
+
+    first = first_per_day(in_window(runs), in_window(pushups))
+    return first.select("athlete_id", "activity_date", "distance_miles", "duration_s", "pace_s", "reps")
+
+
 def status_view(
     runs: DataFrame,
     pushups: DataFrame,
@@ -276,6 +305,16 @@ def format_stats_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     return format_stats(activity_status_job(spark, data_dir, as_of, days))
 
 
+def log_status_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS) -> DataFrame:
+    """Trailing statistics of the whole log."""
+    return log_status(read_runs(spark, data_dir), read_pushups(spark, data_dir), as_of, days)
+
+
+def first_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's earliest run and pushup entry over the whole history."""
+    return first_per_day(read_runs(spark, data_dir), read_pushups(spark, data_dir))
+
+
 def run_stats_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = STATUS_DAYS) -> DataFrame:
     """Trailing run statistics per athlete."""
     return run_stats(read_runs(spark, data_dir), as_of, days)
@@ -299,3 +338,22 @@ SELECT k.athlete_id, 30 AS days, TIMESTAMP '2025-05-29 12:00:00' AS period_start
   coalesce(p.mean, 0.0) AS pushups_avg_count
 FROM known k LEFT JOIN r USING (athlete_id) LEFT JOIN p USING (athlete_id)
 """
+
+# Reference SQL (DuckDB): the same status for the whole log.
+LOG_STATUS_SQL = """
+WITH r AS (SELECT distance_miles FROM (""" + VALID_RUNS_SQL + """) WHERE activity_date BETWEEN DATE '2025-05-29' AND DATE '2025-06-28'),
+p AS (SELECT reps FROM pushups WHERE reps > 0 AND activity_date BETWEEN DATE '2025-05-29' AND DATE '2025-06-28')
+SELECT 30 AS days, TIMESTAMP '2025-05-29 12:00:00' AS period_start, TIMESTAMP '2025-06-28 12:00:00' AS period_end,
+  (SELECT count(*) FROM r) AS runs_total, (SELECT coalesce(sum(distance_miles), 0) FROM r) AS runs_total_distance,
+  (SELECT coalesce(avg(distance_miles), 0) FROM r) AS runs_avg_distance, (SELECT count(*) FROM p) AS pushups_total,
+  (SELECT CAST(coalesce(sum(reps), 0) AS BIGINT) FROM p) AS pushups_total_count, (SELECT coalesce(avg(reps), 0) FROM p) AS pushups_avg_count
+"""
+
+# Reference SQL (DuckDB): each day's earliest run and pushup entry.
+FIRST_PER_DAY_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY athlete_id, activity_date ORDER BY ts, activity_id) AS n FROM (""" + VALID_RUNS_SQL + """)),
+p AS (SELECT *, row_number() OVER (PARTITION BY athlete_id, activity_date ORDER BY ts, reps) AS n FROM pushups WHERE reps > 0)
+SELECT athlete_id, activity_date, r.activity_id, r.ts AS run_ts, coalesce(r.distance_miles, 0.0) AS distance_miles, r.duration_s,
+  CAST(floor(r.duration_s / r.distance_miles) AS INTEGER) AS pace_s, p.ts AS pushup_ts, coalesce(p.reps, 0) AS reps
+FROM (SELECT * FROM r WHERE n = 1) r FULL JOIN (SELECT * FROM p WHERE n = 1) p USING (athlete_id, activity_date)
+"""

@@ -102,13 +102,38 @@ def landed_splits(feed: DataFrame, details: DataFrame) -> DataFrame:
     return batch_splits(accepted_runs(normalize_feed(feed)), details)
 
 
-def insert_feed_runs(feed: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(statuses, new runs table) of a create-only insert of the accepted feed records."""
-    batch = accepted_runs(normalize_feed(feed))
-    judged = insert_runs(batch, runs)
+def insert_feed_runs(feed: DataFrame, runs: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """A create-only insert of the accepted feed records, written under ``out_dir``.
+
+    ``judged``: every record with its status; ``runs``: the stored runs and the inserted
+    ones; ``quarantine``: the refused records.
+    """
+    judged = write_table(insert_runs(accepted_runs(normalize_feed(feed)), runs), table_folder(out_dir, "judged"))
     inserted = with_derived_pace(judged.where(F.col("status") == "inserted").select(*schemas.RUN_COLUMNS))
-    table = runs.select(*schemas.RUN_COLUMNS).unionByName(inserted)
-    return judged, table
+    return {
+        "judged": judged,
+        "runs": write_table(runs.select(*schemas.RUN_COLUMNS).unionByName(inserted), table_folder(out_dir, "runs"), schemas.RUNS),
+        "quarantine": write_table(judged.where(F.col("status") == "duplicate_key"), table_folder(out_dir, "quarantine")),
+    }
+
+
+def insert_runs_with_splits(feed: DataFrame, details: DataFrame, runs: DataFrame, splits: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """A create-only insert in which new runs bring the splits of their latest detail document along.
+
+    A split whose run and mile are stored already is refused, and the stored one stays.
+    Adds to the tables of `insert_feed_runs` the new ``splits`` and ``refused_splits``.
+    """
+    tables = insert_feed_runs(feed, runs, out_dir)
+    inserted = tables["judged"].where(F.col("status") == "inserted")
+    stored = splits.select("activity_id", "mile_number", F.lit(True).alias("_stored"))
+    incoming = batch_splits(inserted, details).join(stored, ["activity_id", "mile_number"], "left")
+    incoming = write_table(incoming, table_folder(out_dir, "incoming_splits"))
+    new = splits.select(*schemas.SPLIT_COLUMNS).unionByName(incoming.where("_stored is null").select(*schemas.SPLIT_COLUMNS))
+    refused = incoming.where("_stored").select(*schemas.SPLIT_COLUMNS, F.lit("duplicate_key").alias("reject_reason"))
+    return tables | {
+        "splits": write_table(new, table_folder(out_dir, "splits"), schemas.SPLITS),
+        "refused_splits": write_table(refused, table_folder(out_dir, "refused_splits")),
+    }
 
 
 def feed_import_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,15 +160,25 @@ def upsert_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def insert_runs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create-only insert of accepted feed runs; returns each record's status."""
     out = output_dir(spark, "insert_runs", out_dir)
-    runs = read_runs(spark, data_dir)
-    judged, _ = insert_feed_runs(read_feed(spark, data_dir), runs)
-    judged = write_table(judged, table_folder(out, "judged"))
-    inserted = with_derived_pace(judged.where(F.col("status") == "inserted").select(*schemas.RUN_COLUMNS))
-    write_table(runs.select(*schemas.RUN_COLUMNS).unionByName(inserted), table_folder(out, "runs"), schemas.RUNS)
-    write_table(judged.where(F.col("status") == "duplicate_key"), table_folder(out, "quarantine"))
+    judged = insert_feed_runs(read_feed(spark, data_dir), read_runs(spark, data_dir), out)["judged"]
     return judged.select("ingest_seq", "activity_id", "athlete_id", "status")
 
 
+def insert_runs_with_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Create-only insert of feed runs with their splits; returns the new splits table."""
+    out = output_dir(spark, "insert_runs_with_splits", out_dir)
+    tables = (read_feed(spark, data_dir), read_feed_details(spark, data_dir), read_runs(spark, data_dir), read_splits(spark, data_dir))
+    return insert_runs_with_splits(*tables, out)["splits"]
+
+
+def upsert_runs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The runs table after upserting the latest accepted feed record of each activity."""
+    out = output_dir(spark, "upsert_runs", out_dir)
+    incoming = latest_per_activity(accepted_runs(normalize_feed(read_feed(spark, data_dir))))
+    incoming = write_table(incoming, table_folder(out, "incoming_runs"))
+    return write_table(upsert_runs(read_runs(spark, data_dir), incoming), table_folder(out, "runs"), schemas.RUNS)
+
+
 def orphan_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Splits without a stored run, quarantined; the rest written as the cleaned splits table."""
     out = output_dir(spark, "orphan_splits", out_dir)

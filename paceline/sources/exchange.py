@@ -202,6 +202,48 @@ def import_json(spark: SparkSession, docs_path: str, out_dir: str) -> DataFrame:
     return write_table(tables["runs"], table_folder(out_dir, "runs"), schemas.RUNS)
 
 
+PUSHUP_DOCUMENTS = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("athlete_id", T.LongType()),
+        T.StructField("doc", T.StructType([T.StructField("date", T.StringType()), T.StructField("count", T.IntegerType())])),
+        T.StructField("unreadable", T.StringType()),
+    ]
+)
+
+DOCUMENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def import_pushup_documents(texts: DataFrame) -> dict[str, DataFrame]:
+    """Typed pushup rows from exported documents, one JSON text per row in ``value``.
+
+    ``pushups``: a row for each accepted document, repeated ones included. ``quarantine``:
+    all others whole, with the first reason of unreadable (no JSON, or a field of another
+    type), missing_field, bad_date and bad_count. Run documents are passed over.
+    """
+    parsed = F.from_json("value", PUSHUP_DOCUMENTS, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable"})
+    docs = texts.where(F.trim("value") != "").select(F.col("value").alias("document"), parsed.alias("line")).select("document", "line.*")
+    docs = docs.where("kind is null or kind != 'run'")
+    date, count = F.col("doc.date"), F.col("doc.count")
+    typed = docs.select("athlete_id", F.when(date.rlike(DOCUMENT_TIME), local_timestamp(date)).alias("ts"), count.alias("reps"), date.alias("date"), "unreadable", "document")
+    reason = (
+        F.when(F.col("unreadable").isNotNull(), F.lit("unreadable"))
+        .when(F.col("date").isNull() | F.col("reps").isNull(), F.lit("missing_field"))
+        .when(F.col("ts").isNull(), F.lit("bad_date"))
+        .when(F.col("reps") <= 0, F.lit("bad_count"))
+    )
+    judged = typed.withColumn("reject_reason", reason)
+    accepted = judged.where("reject_reason is null").withColumn("activity_date", F.to_date("ts")).select(*schemas.PUSHUP_COLUMNS)
+    return {"pushups": accepted, "quarantine": judged.where("reject_reason is not null").select("athlete_id", "reject_reason", "document")}
+
+
+def import_pushup_json(spark: SparkSession, docs_path: str, out_dir: str) -> DataFrame:
+    """Load exported pushup documents into a new pushups table under ``out_dir`` and return it."""
+    tables = import_pushup_documents(spark.read.text(docs_path))
+    write_table(tables["quarantine"], table_folder(out_dir, "quarantine"))
+    return write_table(tables["pushups"], table_folder(out_dir, "pushups"), schemas.PUSHUPS)
+
+
 def _plain_decimal(x: Column) -> Column:
     """A double as plain decimal text (no exponent) that reads back to the same double.
 

@@ -26,6 +26,10 @@ CASES = {
     "run_habit_profile": (insights.run_habit_profile_job, insights.RUN_HABIT_PROFILE_SQL),
     "monthly_leaderboard": (insights.monthly_leaderboard_job, insights.MONTHLY_LEADERBOARD_SQL),
     "activity_status": (status.activity_status_job, status.ACTIVITY_STATUS_SQL),
+    "log_status": (status.log_status_job, status.LOG_STATUS_SQL),
+    "first_per_day": (status.first_per_day_job, status.FIRST_PER_DAY_SQL),
+    "record_progression": (reports.record_progression_job, reports.RECORD_PROGRESSION_SQL),
+    "weekly_pushup_report": (reports.weekly_pushup_report_job, reports.WEEKLY_PUSHUP_REPORT_SQL),
     "stale_splits": (splits.stale_splits_job, splits.STALE_SPLITS_SQL),
     "fastest_split": (splits.fastest_split_job, splits.FASTEST_SPLIT_SQL),
     "orphan_splits": (store.orphan_splits_job, store.ORPHAN_SPLITS_SQL),
