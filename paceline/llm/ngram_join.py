@@ -37,6 +37,8 @@ MOST = (1 << 31) - 1
 COUNTER_SLICES = 64
 #: Most sets of a gathering in one prefix tree.
 TILE = 256
+#: Most ids that are broadcast to pick texts before they are shuffled; each takes some 16 bytes.
+FEW_IDS = 1 << 22
 #: 64-bit words in the sketch of a set.
 SKETCH_WORDS = 32
 
@@ -157,7 +159,7 @@ def _possible(gathering: pa.Table, percent: int, tile: int) -> pa.Table:
             most = (both - np.bitwise_count(sketches ^ sketch).sum(1, dtype=np.int64)) // 2
             keep.append(np.count_nonzero((100 + percent) * most >= percent * both) > 1)
         gathering = gathering.filter(pa.array(keep))
-    return gathering.select(["head", "tile", "size", "class", "mark", "mark2", "id"])
+    return gathering.select(["head", "tile", "size", "class", "mark", "mark2", "id", "text_hash"])
 
 
 class PrefixTree:
@@ -257,8 +259,9 @@ def similar_documents(
     common = spark.sparkContext.broadcast(commonness(texts.select("text"), n))
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     marks = staged(hashed.mapInArrow(partial(_marked, n=n, common=common), "id long, text_hash long, n long, mark long, mark2 long, sketch binary"), "set-marks")
-    classes = marks.where("n > 0").groupBy("mark", "mark2").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    classes = staged(classes.withColumn("class", F.monotonically_increasing_id()), "set-classes")
+    # A text of each class stands for its set; the hash tells it from others with its id, or without one.
+    classes = marks.where("n > 0").groupBy("mark", "mark2").agg(F.min(F.struct("id", "text_hash")).alias("text"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    classes = staged(classes.select("mark", "mark2", "text.*", "n", "sketch", F.monotonically_increasing_id().alias("class")), "set-classes")
 
     prefixes = partial(_prefixes, n=n, common=common, percent=percent, buckets=bucket_count(spark))
     postings = texts.mapInArrow(prefixes, POSTINGS + ", sizes array<int>")
@@ -268,14 +271,17 @@ def similar_documents(
     members = met.join(sizes, "head").select("head", F.col("member").alias("mark"), F.pmod(F.xxhash64("member"), tiles).alias("tile"), "size")
     heads = sizes.select("head", F.col("head").alias("mark"), F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("tile"), "size")
     members = members.unionByName(heads).join(classes, "mark").groupBy("head", "tile").applyInArrow(
-        lambda gathering: _possible(gathering, percent, tile), "head long, tile long, size long, class long, mark long, mark2 long, id long"
+        lambda gathering: _possible(gathering, percent, tile), "head long, tile long, size long, class long, mark long, mark2 long, id long, text_hash long"
     )
     members = staged(members, "gathering-members")
 
     def links(rows: DataFrame) -> DataFrame:
         """Compare the members of each tile; root is what a member is known to belong to."""
-        wanted = rows.select("head", "tile", "class", "root", "mark", "mark2", "id")
-        sets = texts.join(wanted, "id").mapInArrow(partial(_members, n=n, common=common), "head long, tile long, class long, root long, items array<long>")
+        wanted = rows.select("head", "tile", "class", "root", "mark", "mark2", "id", "text_hash")
+        ids = wanted.select("id").distinct()
+        # Most texts are in no gathering and need not be shuffled.
+        some = hashed.join(F.broadcast(ids), "id", "left_semi") if ids.count() <= FEW_IDS else hashed
+        sets = some.join(wanted.hint("merge"), ["id", "text_hash"]).mapInArrow(partial(_members, n=n, common=common), "head long, tile long, class long, root long, items array<long>")
         return sets.groupBy("head", "tile").applyInArrow(lambda gathering: _linked(gathering, percent), "a long, b long")
 
     found = staged(links(members.withColumn("root", F.col("class"))), "similar-pairs")
@@ -284,7 +290,7 @@ def similar_documents(
     if not large.isEmpty():
         large = large.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
         main = large.where("mark = head").groupBy("head").agg(F.min("root").alias("main"))
-        member = ["class", "root", "mark", "mark2", "id"]
+        member = ["class", "root", "mark", "mark2", "id", "text_hash"]
         loose = large.join(main, "head").where("root != main").select("head", *member).distinct()
         width = loose.groupBy("head").agg(F.ceil(F.count("*") / tile).alias("width"))
         loose = loose.join(width, "head").withColumn("column", F.pmod(F.xxhash64("class"), "width")).drop("width")

@@ -30,3 +30,9 @@ def test_empty_corpus(spark, small_dir):
     for _, stage in STAGES:
         docs = corpus_pipeline.staged(stage(spark, docs, small_dir), "stage")
         assert docs.count() == 0
+
+
+def test_unlabelled_documents_stay(spark, small_dir):
+    rows = [(1, "some words", None, "own"), (2, "12 34", None, "own"), (3, None, None, "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
+    assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, docs, small_dir).collect()] == rows[:1]
