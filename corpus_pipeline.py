@@ -21,9 +21,14 @@ LEAST_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that the corpus labels."""
-    labelled = label_languages(docs.select("text", F.struct("*").alias("row")), fit_languages(docs))
-    return labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    """Documents whose text is in one of the languages that the corpus labels; without labels, all that have letters."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    own = {c: f"own {c}" for c in ("lang_pred", "score") if c in docs.columns}
+    labelled = label_languages(docs.withColumnsRenamed(own), model)
+    known = labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).drop("lang_pred", "score")
+    return known.withColumnsRenamed({name: c for c, name in own.items()}).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
