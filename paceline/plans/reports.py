@@ -27,6 +27,15 @@ from paceline.sources.store import output_dir, table_folder, write_table
 from paceline.sources.tables import read_pushups, read_runs, with_derived_pace
 
 
+def in_day_folders(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Skip the folders of days outside the range, if the table is stored in folders by year, month and day."""
+    if {"year", "month", "day"} <= set(df.columns):
+        folder = F.make_date(*[F.col(c).cast("int") for c in ("year", "month", "day")])
+        df = df.where(folder >= F.lit(start)) if start else df
+        df = df.where(folder <= F.lit(end)) if end else df
+    return df
+
+
 def trailing_days(df: DataFrame, as_of: str, days: int, column: str = "activity_date") -> DataFrame:
     """Rows whose date lies from date(as_of) - days to date(as_of), inclusive (days + 1 dates).
 
@@ -34,15 +43,17 @@ def trailing_days(df: DataFrame, as_of: str, days: int, column: str = "activity_
     """
     end = as_of_date(as_of)
     start = end - dt.timedelta(days=days)
-    return df.where(F.col(column).between(F.lit(start), F.lit(end)))
+    return in_day_folders(df, start, end).where(F.col(column).between(F.lit(start), F.lit(end)))
 
 
 def filter_date_range(df: DataFrame, start_date: str | None, end_date: str | None, column: str = "activity_date") -> DataFrame:
     """Inclusive calendar-date range; either bound may be absent."""
-    if start_date is not None:
-        df = df.where(F.col(column) >= F.lit(dt.date.fromisoformat(start_date)))
-    if end_date is not None:
-        df = df.where(F.col(column) <= F.lit(dt.date.fromisoformat(end_date)))
+    start, end = (dt.date.fromisoformat(d) if d is not None else None for d in (start_date, end_date))
+    df = in_day_folders(df, start, end)
+    if start is not None:
+        df = df.where(F.col(column) >= F.lit(start))
+    if end is not None:
+        df = df.where(F.col(column) <= F.lit(end))
     return df
 
 
