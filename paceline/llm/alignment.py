@@ -36,11 +36,11 @@ from paceline.llm.tables import read_corpus_table, staged, tokenizer_file
 # A text is cut before each space that follows anything but white space.
 PIECES = re.compile(r"\s*\S+(?:(?! )\s+\S*)*|\s+")
 #: Pieces that a worker remembers, and the characters they may have in all.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 1 << 25
+REMEMBERED, REMEMBERED_CHARS = 150_000, 1 << 24
 #: Pairs of ids whose counts are broadcast at once; each takes 17 bytes.
 SLICE_PAIRS = 1 << 21
 #: Tokens that are aligned at once; a document with more is aligned alone.
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 18
 
 TOKENS = "a array<int>, b array<int>"
 COUNTED = "same array<long>, pairs array<long>, counts array<long>"
@@ -228,6 +228,7 @@ def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _counted(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
+    encoder.cache_clear()  # this worker may have encoded before, and needs the memory now
     lengths, same = known.value
     vector, pairs, times = np.zeros(len(same), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -252,6 +253,7 @@ def _counted(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatc
 
 
 def _scored(batches: Iterator[pa.RecordBatch], known, counts, last: bool) -> Iterator[pa.RecordBatch]:
+    encoder.cache_clear()
     (lengths, same), (pairs, times, best) = known.value, counts.value
     width_a, width_b = map(len, lengths)
     # The usual links are looked up in a vector, the others in the sorted pairs.
