@@ -10,7 +10,9 @@ from paceline.functions.dates import week_start
 from paceline.operators.entries import accepted, ingest_run_entries
 from paceline.operators.feed import accepted_runs, normalize_feed
 from paceline.operators.validate import valid_runs
-from paceline.sources.tables import read_feed, read_run_entries, read_runs
+from paceline.plans.reports import all_time_records
+from paceline.plans.store import upsert_runs_job
+from paceline.sources.tables import read_feed, read_run_entries, read_runs, with_derived_pace
 
 # Days after a week's end on which its report goes out.
 PUBLISH_DELAY_DAYS = 2
@@ -117,6 +119,27 @@ def duplicate_runs(
     return pairs.where((F.abs("duration_diff_s") <= duration_tol_s) & (F.abs("distance_diff_miles") <= distance_tol_miles))
 
 
+def outlier_runs(runs: DataFrame, k: float = 5, min_runs: int = 10) -> DataFrame:
+    """Runs whose pace lies more than k median deviations from the athlete's median pace.
+
+    Athletes with fewer than min_runs valid runs have no row. holds_record tells whether
+    the run is its athlete's fastest or longest. Both medians are exact and count whole
+    seconds, of which there are few, so a shared account stays small in its task.
+    """
+    paced = with_derived_pace(valid_runs(runs)).select("activity_id", "athlete_id", "ts", "duration_s", "distance_miles", "pace_s")
+    records = all_time_records(runs).where(F.col("run_count") >= min_runs).select("athlete_id", "fastest_activity_id", "longest_activity_id")
+    usual = paced.groupBy("athlete_id").agg(F.median("pace_s").alias("median_pace_s"))
+    apart = paced.join(usual.join(records, "athlete_id"), "athlete_id").withColumn("_apart", F.abs(F.col("pace_s") - F.col("median_pace_s")))
+    spread = apart.groupBy("athlete_id").agg(F.median("_apart").alias("mad_s"))
+    held = F.col("activity_id").isin(F.col("fastest_activity_id"), F.col("longest_activity_id"))
+    return apart.join(spread, "athlete_id").where(F.col("_apart") > k * F.col("mad_s")).select(*paced.columns, "median_pace_s", "mad_s", held.alias("holds_record"))
+
+
+def outlier_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs far from the athlete's usual pace, after the latest feed records are in."""
+    return outlier_runs(upsert_runs_job(spark, data_dir))
+
+
 def run_version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every feed run with the period it held."""
     return run_version_history(read_feed(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 from collections import defaultdict
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from paceline import schemas
 from paceline.plans.history import latest_entries, runs_with_splits
 from paceline.plans.store import feed_import_tables, insert_runs_with_splits
-from paceline.plans.versions import duplicate_runs, report_corrections, run_version_history
+from paceline.plans.versions import duplicate_runs, outlier_runs, report_corrections, run_version_history
 from paceline.sources.exchange import import_pushup_documents
 
 MONDAY = dt.datetime(2025, 6, 2)
@@ -99,6 +100,22 @@ def test_duplicate_runs_equal_comparing_all(spark):
         assert len(found) == len(expected) > 0
 
 
+def test_outlier_runs(spark):
+    rng, rows = random.Random(3), []
+    for a in range(60):
+        pace = rng.choice([590, 600, 601, 610, 640, 1200, 300])
+        rows.append((a, a % 2 if a < 50 else 7 + a % 5, MONDAY + dt.timedelta(hours=a), MONDAY.date(), pace * 3, 3.0, *[None] * 11))
+    expected = {}
+    for athlete in (0, 1):
+        own = {r[0]: r[4] / 3 for r in rows if r[1] == athlete}
+        middle = statistics.median(own.values())
+        spread = statistics.median(abs(p - middle) for p in own.values())
+        fastest, longest = max(own, key=lambda a: (-own[a], a)), max(own)
+        expected |= {a: (middle, spread, a in (fastest, longest)) for a, p in own.items() if abs(p - middle) > 5 * spread}
+    found = outlier_runs(spark.createDataFrame(rows, schemas.RUNS)).collect()
+    assert {r.activity_id: (r.median_pace_s, r.mad_s, r.holds_record) for r in found} == expected and expected
+
+
 def test_latest_entries_in_order(spark):
     runs = [(a, a % 3, MONDAY + dt.timedelta(hours=a // 2), MONDAY.date(), 1800, 3.0 if a != 9 else -1.0, *[None] * 11) for a in range(10)]
     splits = [(7, 2, 600, 600, None, None), (7, 1, 590, 590, None, None), (99, 1, 600, 600, None, None)]
