@@ -35,7 +35,3 @@ def weekday_date_time(ts: Column | str) -> Column:
 
 def short_date(d: Column | str) -> Column:
     return F.date_format(col_of(d), "MM/dd/yy")
-
-
-def dash_if_null(text: Column) -> Column:
-    return F.coalesce(text, F.lit("-"))

@@ -9,7 +9,6 @@ apply to everything built on top of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paceline import schemas
 from paceline.functions.pace import derive_pace
@@ -106,7 +105,3 @@ def read_feed_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feed detail documents with their nested split lists."""
     details = read_feed_details(spark, data_dir)
     return details.select("ingest_seq", "landed_at", "athlete_id", "activityId", "splits")
-
-
-def literal_date(value: str):
-    return F.lit(value).cast("date")
