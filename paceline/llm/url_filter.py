@@ -101,19 +101,20 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, url
     that repeat are each judged; columns of these names are replaced.
     """
     url = F.col(url_col).cast("string")
-    judged = pages.withColumns({"_url": F.coalesce(url, F.lit("")), "host": url_host(url), "path": url_path(url)})
-    judged = judged.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    decided = judged.where("_rule is not null").select(F.col("_rule.verdict").alias("verdict"), _symbols(F.col("_url")).alias("symbols"), (F.crc32("_url") % 2).alias("half"))
+    # The caller's columns stay together in `row`, apart from those made here.
+    judged = pages.select(F.struct("*").alias("row"), F.coalesce(url, F.lit("")).alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
+    judged = judged.withColumn("fits", matching_rule(F.col("host"), F.col("path"), rules))
+    decided = judged.where("fits is not null").select(F.col("fits.verdict").alias("verdict"), _symbols(F.col("url")).alias("symbols"), (F.crc32("url") % 2).alias("half"))
     score = url_scorer(decided.where("half = 0"))
     spread = decided.where("half = 1").select("verdict", score.alias("score")).groupBy("verdict").agg(F.avg("score"), F.stddev_pop("score"))
     known = {r[0]: (r[1], r[2] + 1e-9) for r in spread.collect()}
     # As many spreads away from the mean of either kind, so both kinds err alike.
     (high, up), (low, down) = (known[k] for k in ("allow", "block")) if len(known) == 2 else ((-1e9, 1.0), (-1e9, 1.0))
     threshold = (high * down + low * up) / (up + down)
-    judged = judged.withColumn("symbols", _symbols(F.col("_url"))).withColumn("score", F.when(F.col("_url") != "", score - threshold))
-    verdict = F.coalesce(F.col("_rule.verdict"), F.when(F.col("score") >= 0, "allow"), F.lit("block"))
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "score")]
-    return judged.select(*kept, "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"), "score")
+    judged = judged.withColumn("symbols", _symbols(F.col("url"))).withColumn("score", F.when(F.col("url") != "", score - threshold))
+    verdict = F.coalesce(F.col("fits.verdict"), F.when(F.col("score") >= 0, "allow"), F.lit("block"))
+    kept = [F.col("row").getField(c).alias(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict", "score")]
+    return judged.select(*kept, "host", "path", F.col("fits.rule").alias("rule"), verdict.alias("verdict"), "score")
 
 
 def filter_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:

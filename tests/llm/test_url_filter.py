@@ -34,6 +34,14 @@ def test_parts_and_rules(spark):
     assert filter_urls(pages.limit(0)).collect() == []
 
 
+def test_other_columns_stay(spark):
+    names = ["symbols", "_rule", "fits", "row", "half", "a.b"]
+    pages = spark.createDataFrame([("http://a.net/", *names), ("http://a.org/fr/", *names), (None, *names)], ["url", *names])
+    found = filter_urls(pages)
+    assert found.columns == ["url", *names, "host", "path", "rule", "verdict", "score"]
+    assert all(list(r[1:7]) == names for r in found.collect())
+
+
 def test_models_tell_kinds_apart(spark):
     rng = random.Random(5)
     words = {"allow": ["news", "science", "garden", "history"], "block": ["casino", "win", "bonus", "poker"]}
