@@ -23,7 +23,7 @@ from paceline.llm.tables import read_corpus_table
 
 #: Share of an item's characters that may be edited.
 EDITS = 0.06
-#: Items with fewer letters and digits would match by chance, and are left out.
+#: Shorter items would match by chance if edited, and are found only as they are, as whole words.
 LEAST_CHARS = 40
 #: Characters of items searched for in one pass over the documents.
 BLOCK_CHARS = 1 << 25
@@ -41,7 +41,8 @@ class Item:
     """An item with its bit masks for Myers' algorithm."""
 
     def __init__(self, number: int, text: str, edits: float):
-        self.number, self.text, self.budget = number, text, int(edits * len(text))
+        self.number, self.text, self.short = number, text, len(text) < LEAST_CHARS
+        self.budget = 0 if self.short else int(edits * len(text))
         self.masks: dict[str, int] = {}
         for k, char in enumerate(text):
             self.masks[char] = self.masks.get(char, 0) | 1 << k
@@ -91,6 +92,10 @@ class LeakFinder:
         for end, (size, places) in self.automaton.iter(text):
             for k, at in places:
                 item, start = self.items[k], end + 1 - size - at
+                if item.short:
+                    if text[start - 1 : start] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
+                        found.setdefault(k, (0, start))
+                    continue
                 # Starts that differ by less than the budget lie in one window.
                 window = start // (item.budget + 1)
                 if (k, window) in seen or k in found and found[k][0] == 0:
@@ -122,12 +127,12 @@ def _clean(batches: Iterator[pa.RecordBatch], items, edits: float, text: str) ->
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of about BLOCK_CHARS characters, each small enough to broadcast."""
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).cast("string").alias("text")).where("item is not null and text is not null")
+    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).cast("string").alias("text")).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).distinct().collect()
-        yield [(r["item"], text) for r in rows if len(text := plain(r["text"])) >= LEAST_CHARS]
+        yield [(r["item"], text) for r in rows if (text := plain(r["text"]))]
 
 
 def benchmark_leaks(
@@ -138,13 +143,14 @@ def benchmark_leaks(
     Case, punctuation and the kind of white space are ignored. Returns one row for each
     document and item found in it: the id column, item, distance (edits needed), length
     (of the item) and start (where it begins), both counted in plain text. Clean documents
-    have no row. Null and empty texts, null items and items under LEAST_CHARS characters
-    match nothing; rows that repeat are each judged. Other columns are not read.
+    have no row. Items under LEAST_CHARS characters are found only unedited and as whole
+    words. Null and empty texts match nothing, and items without an id are not searched
+    for; rows that repeat are each judged. Other columns are not read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     found = None
-    for items in _blocks(benchmark, item_col, item_text_col):
+    for items in _blocks(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col):
         more = texts.mapInArrow(partial(_leaks, items=docs.sparkSession.sparkContext.broadcast(items), edits=edits), f"id {kind}, {LEAKS}")
         found = more if found is None else found.unionByName(more)
     return found.withColumnRenamed("id", id_col)
@@ -153,7 +159,7 @@ def benchmark_leaks(
 def without_leaks(
     docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
-    """The rows of docs, with all their columns, whose text holds no benchmark item."""
+    """The rows of docs, with all their columns, whose text holds no benchmark item, with or without an id."""
     for items in _blocks(benchmark, item_col, item_text_col):
         docs = docs.mapInArrow(partial(_clean, items=docs.sparkSession.sparkContext.broadcast(items), edits=edits, text=text_col), docs.schema)
     return docs

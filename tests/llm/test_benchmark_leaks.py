@@ -42,12 +42,12 @@ def test_tables(spark):
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (None, "x" * 99), (3, "short"), (4, "")], "item_id long, text string")
     rows = [
         (1, "Before. " + item.upper() + " After."), (2, item.replace("longest", "largest").replace(" ", "\n")), (3, "short"), (4, None), (5, ""),
-        (6, item[:40]), (None, item), (1, "again " + item), (7, "words " * 50_000 + item), (8, "x" * 99), (9, item[::-1]),
+        (6, item[:40]), (10, "It is Short, they say."), (11, "a shorter one"), (None, item), (1, "again " + item), (7, "words " * 50_000 + item), (8, "x" * 99), (9, item[::-1]),
     ]
     docs = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, item string")
     found = benchmark_leaks(docs, benchmark)
-    assert sorted((r.doc_id or 0, r.item) for r in found.collect()) == [(0, 1), (1, 1), (1, 1), (2, 1), (7, 1)]
+    assert sorted((r.doc_id or 0, r.item) for r in found.collect()) == [(0, 1), (1, 1), (1, 1), (2, 1), (3, 3), (7, 1), (10, 3)]
     clean = without_leaks(docs, benchmark)
-    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 8, 9]
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [4, 5, 6, 9, 11]
     assert benchmark_leaks(docs.limit(0), benchmark).collect() == []
     assert benchmark_leaks(docs, benchmark.limit(0)).collect() == [] and without_leaks(docs, benchmark.limit(0)).count() == len(rows)
