@@ -2,7 +2,9 @@
 
 A batch's texts stay in Arrow's own buffer. Prefix sums of a polynomial hash give
 the fingerprint of any stretch in constant time, so the cost of an n-gram does not
-depend on n, and no Python object is made for a word. Fingerprints have 64 bits.
+depend on n, and no Python object is made for a word. A fingerprint joins two
+polynomials modulo a prime. Modulo a power of two, regular sequences of some thousand
+items would share a fingerprint.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is a chunk of its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15 | 5  # odd and 5 mod 8: its powers repeat as late as they can
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_PRIME = (1 << 31) - 1
+#: Of each polynomial: its base, and which bits of a value it takes.
+_POLYNOMIALS = [(1_220_703_125, np.uint64(0)), (742_938_285, np.uint64(31))]
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -35,12 +38,25 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    return x % np.uint64(_PRIME)
+
+
+def _folded(x: np.ndarray) -> np.ndarray:
+    """x as a number of at most 33 bits with the same remainder; 2 ** 31 leaves 1."""
+    low = x & np.uint64(_PRIME)
+    x >>= np.uint64(31)
+    low += x
+    return low
+
+
 def _power(base: int, n: int) -> np.ndarray:
-    """The first n powers of base modulo 2**64."""
+    """The first n powers of base modulo the prime."""
     if len(_powers.get(base, ())) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
+        powers = np.ones(1, np.uint64)
+        while len(powers) < max(n, CHUNK_BYTES + 1):
+            powers = np.append(powers, _reduced(powers * np.uint64(pow(base, len(powers), _PRIME))))
+        _powers[base] = powers[: max(n, CHUNK_BYTES + 1)].astype(np.uint32)
     return _powers[base][:n]
 
 
@@ -48,18 +64,25 @@ class Rolling:
     """Constant-time fingerprints of stretches of a sequence of 64-bit values."""
 
     def __init__(self, values: np.ndarray):
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _power(_BASE, len(values)), out=self.sums[1:])
-
-    def stretch(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        back = _power(_INVERSE, len(self.sums))
-        return mixed((self.sums[ends] - self.sums[starts]) * back[starts])
+        self.sums = np.zeros((len(_POLYNOMIALS), len(values) + 1), np.uint64)
+        for sums, (base, shift) in zip(self.sums, _POLYNOMIALS):
+            part = values >> shift
+            part &= np.uint64(_PRIME)
+            part *= _power(base, len(values))
+            np.cumsum(_folded(part), out=sums[1:])
+
+    def stretch(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """Fingerprints of the stretches [start, end)."""
+        found = np.uint64(0)
+        for sums, (base, _) in zip(self.sums, _POLYNOMIALS):
+            back = _power(pow(base, -1, _PRIME), len(sums))[starts]
+            found = found << np.uint64(31) | _reduced(_reduced(sums[ends] - sums[starts]) * back)
+        return mixed(found)
 
     def grams(self, n: int) -> np.ndarray:
         """Fingerprint of the n values from each position on that has as many."""
-        count = max(0, len(self.sums) - n)
-        back = _power(_INVERSE, count)
-        return mixed((self.sums[n:] - self.sums[:count]) * back) if count else np.zeros(0, np.uint64)
+        count = max(0, self.sums.shape[1] - n)
+        return self.stretch(slice(0, count), slice(n, n + count))
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:

@@ -64,6 +64,12 @@ def test_equals_all_pairs(spark, tile):
     assert sorted((tuple(r[:3]) for r in found.collect()), key=repr) == brute_force(rows)
 
 
+def test_very_regular_words_differ(spark):
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    docs = spark.createDataFrame([(1, word), (2, word.translate({97: 98, 98: 97}))], "doc_id long, text string")
+    assert sorted(r.component_id for r in similar_documents(docs).collect()) == [1, 2]
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

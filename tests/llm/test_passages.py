@@ -52,6 +52,13 @@ def test_equals_brute_force(spark, length):
         assert sum(x.stop - x.start for x in r.repeats) == r.n_removed
 
 
+def test_very_regular_words_differ(spark):
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    rest = " ".join(f"w{k}" for k in range(12))
+    docs = spark.createDataFrame([(1, f"{word} {rest}"), (2, f"{word.translate({97: 98, 98: 97})} {rest}")], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeated_passages(docs).collect()] == [0, 0]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).collect() == []
