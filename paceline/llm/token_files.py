@@ -38,8 +38,8 @@ CHECKPOINT = 64
 SCALE = 20
 #: States lie in [2 ** 31, 2 ** 63) and move 32 bits at a time.
 LOW = 1 << 31
-#: Words whose ids a worker remembers.
-REMEMBERED = 500_000
+#: Words whose ids a worker remembers, and words encoded at once.
+REMEMBERED, TOGETHER = 500_000, 10_000
 
 PLAIN = "shard int, block int, start long, docs array<long>, lengths array<int>, ids array<int>"
 BLOCKS = "shard int, block int, start long, docs array<long>, lengths array<int>, states array<binary>, places array<int>, words binary, checksum long"
@@ -109,14 +109,16 @@ class WordEncoder:
         self.tokenizer, self.words = Tokenizer.from_str(spec), {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit numbers; new words of all texts are encoded together."""
+        """The ids of each text as 32-bit numbers; each new word is encoded once."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         found = set().union(*split)
         if len(self.words) + len(found) > REMEMBERED:
             self.words = {"": b""}
         missing = [word for word in found if word not in self.words]
-        for word, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.words[word] = np.array(coded.ids, np.int32).tobytes()
+        for k in range(0, len(missing), TOGETHER):
+            some = missing[k : k + TOGETHER]
+            for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.words[word] = np.array(coded.ids, np.int32).tobytes()
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
