@@ -20,7 +20,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -32,6 +32,7 @@ from paceline.llm.bpe import byte_names
 from paceline.llm.postings import lists, starts_of_runs
 from paceline.llm.rolling import chunks, text_bytes
 from paceline.llm.tables import read_corpus_table, staged, tokenizer_file
+from paceline.llm.workers import lean, worker_cache
 
 # A text is cut before each space that follows anything but white space.
 PIECES = re.compile(r"\s*\S+(?:(?! )\s+\S*)*|\s+")
@@ -151,7 +152,7 @@ class Encoder:
             self.sizes[side] = np.concatenate([self.sizes[side], n[whole]])
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def encoder(spec_a: str, spec_b: bytes) -> Encoder:
     """One encoder for all tasks of a worker."""
     return Encoder(Vocabularies(spec_a, spec_b))
@@ -227,8 +228,8 @@ def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             start = stop
 
 
+@lean
 def _counted(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
-    encoder.cache_clear()  # this worker may have encoded before, and needs the memory now
     lengths, same = known.value
     vector, pairs, times = np.zeros(len(same), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -252,8 +253,8 @@ def _counted(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatc
         yield counts()
 
 
+@lean
 def _scored(batches: Iterator[pa.RecordBatch], known, counts, last: bool) -> Iterator[pa.RecordBatch]:
-    encoder.cache_clear()
     (lengths, same), (pairs, times, best) = known.value, counts.value
     width_a, width_b = map(len, lengths)
     # The usual links are looked up in a vector, the others in the sorted pairs.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from paceline.llm.rolling import chunks
 from paceline.llm.tables import read_corpus_table
+from paceline.llm.workers import lean
 
 #: Share of an item's characters that may be edited.
 EDITS = 0.06
@@ -109,6 +110,7 @@ class LeakFinder:
             yield self.items[k].number, distance, len(self.items[k].text), start
 
 
+@lean
 def _leaks(batches: Iterator[pa.RecordBatch], items, edits: float) -> Iterator[pa.RecordBatch]:
     finder = LeakFinder(items.value, edits)
     for batch in chunks(batches):
@@ -119,6 +121,7 @@ def _leaks(batches: Iterator[pa.RecordBatch], items, edits: float) -> Iterator[p
             yield pa.record_batch(columns, names=["id", "item", "distance", "length", "start"])
 
 
+@lean
 def _clean(batches: Iterator[pa.RecordBatch], items, edits: float, text: str) -> Iterator[pa.RecordBatch]:
     finder = LeakFinder(items.value, edits)
     for batch in chunks(batches, text):

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from paceline.llm.postings import lists
 from paceline.llm.rolling import chunks, text_bytes
 from paceline.llm.tables import read_corpus_table, tokenizer_file
+from paceline.llm.workers import worker_cache
 
 # The pattern that splits a text into words for this kind of vocabulary.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -45,16 +46,21 @@ def byte_names() -> dict[str, int]:
     return {chr(b): b for b in seen} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+def token_labels(spec: str) -> tuple[dict[int, bytes], dict[str, int]]:
+    """The bytes that each id stands for, and the ids of special tokens."""
+    tokenizer, names = json.loads(spec), byte_names()
+    special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+    labels = {i: bytes(names[c] for c in token) for token, i in tokenizer["model"]["vocab"].items() if token not in special}
+    return labels | {i: token.encode() for token, i in special.items()}, special
+
+
 class MergeAutomaton:
     """A deterministic automaton over the tokens of a byte-level vocabulary."""
 
     def __init__(self, spec: str):
-        model, names = json.loads(spec), byte_names()
-        self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        model = model["model"]
+        self.labels, self.special = token_labels(spec)
+        model = json.loads(spec)["model"]
         vocab = model["vocab"]
-        self.labels = {i: bytes(names[c] for c in token) for token, i in vocab.items() if token not in self.special}
-        self.labels |= {i: token.encode() for token, i in self.special.items()}
         self.tokens = {label: i for i, label in self.labels.items() if i not in self.special.values()}
         self.prefixes = {label[:n] for label in self.tokens for n in range(1, len(label) + 1)}
         self.born = dict.fromkeys(self.labels, -1)
@@ -153,7 +159,7 @@ class Encoder:
         return b"".join(out)
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def encoder(spec: str) -> Encoder:
     """One encoder for all tasks of a worker."""
     return Encoder(spec)
@@ -168,7 +174,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], spec) -> Iterator[pa.RecordBatch
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], spec) -> Iterator[pa.RecordBatch]:
-    labels = encoder(spec.value).automaton.labels
+    labels, _ = token_labels(spec.value)
     labels = pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.large_binary())
     for batch in batches:
         ids = batch["token_ids"]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paceline.llm.rolling import CHUNK_BYTES, chunks
 from paceline.llm.tables import LAST_ID, read_corpus_table, staged
+from paceline.llm.workers import lean
 
 OWNED = "text string, owner long, size long, ties long"
 
@@ -67,6 +68,7 @@ class OwnerTrie:
         node[2] += size
 
 
+@lean
 def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trie, found, held = OwnerTrie(), [], 0
 

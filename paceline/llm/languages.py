@@ -24,6 +24,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from paceline.llm.rolling import chunks, mixed
 from paceline.llm.tables import read_corpus_table
+from paceline.llm.workers import lean
 
 #: Label of a text without letters.
 UNDETERMINED = "und"
@@ -208,6 +209,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     return fit([(r["lang"], r["text"]) for r in chosen.orderBy("lang", "n").collect()])
 
 
+@lean
 def _labelled(batches: Iterator[pa.RecordBatch], model, text: str, schema: list[str]) -> Iterator[pa.RecordBatch]:
     model = model.value
     places, table = {}, np.zeros((REMEMBERED, len(model.languages)), np.float32)

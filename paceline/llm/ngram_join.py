@@ -29,6 +29,7 @@ from paceline.llm.components import components
 from paceline.llm.postings import POSTINGS, bucket_count, flat, lists, packed, starts_of_runs, unpacked
 from paceline.llm.rolling import Rolling, Words, chunks, mixed, remaining
 from paceline.llm.tables import id_key, own_id, read_corpus_table, staged
+from paceline.llm.workers import lean
 
 #: Counters for how common an n-gram is; they only set the order, so a shared counter is harmless.
 COUNTERS = 1 << 21
@@ -60,6 +61,7 @@ def _counter(grams: np.ndarray) -> np.ndarray:
     return (grams % np.uint64(COUNTERS)).astype(np.int64)
 
 
+@lean
 def _counted(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
     for batch in chunks(batches):
@@ -117,6 +119,7 @@ class OrderedSets:
         return out.reshape(-1, SKETCH_WORDS)
 
 
+@lean
 def _marked(batches: Iterator[pa.RecordBatch], n: int, common) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         sets = OrderedSets(batch["text"], n, common.value)
@@ -124,6 +127,7 @@ def _marked(batches: Iterator[pa.RecordBatch], n: int, common) -> Iterator[pa.Re
         yield pa.record_batch([batch["id"], batch["text_hash"], pa.array(sets.sizes), *map(pa.array, sets.marks()), sketches], names=["id", "text_hash", "n", "mark", "mark2", "sketch"])
 
 
+@lean
 def _prefixes(batches: Iterator[pa.RecordBatch], n: int, common, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         sets = OrderedSets(batch["text"], n, common.value)
@@ -230,6 +234,7 @@ def _linked(gathering: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
+@lean
 def _members(batches: Iterator[pa.RecordBatch], n: int, common) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         sets = OrderedSets(batch["text"], n, common.value)

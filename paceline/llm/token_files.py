@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from paceline.llm.postings import lists
 from paceline.llm.rolling import chunks
 from paceline.llm.tables import id_key, own_id, read_corpus_table, staged, tokenizer_file
+from paceline.llm.workers import lean, worker_cache
 from paceline.session import new_output_dir, path_join
 from paceline.sources.store import write_table
 
@@ -122,7 +123,7 @@ class WordEncoder:
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def word_encoder(spec: str) -> WordEncoder:
     """One encoder for all tasks of a worker."""
     return WordEncoder(spec)
@@ -161,6 +162,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(used, pa.int32()), pa.array(counts[used], pa.int64())], names=["token", "count"])
 
 
+@lean
 def _coded_blocks(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.RecordBatch]:
     table = table.value
     for batch in batches:
@@ -172,6 +174,7 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.Recor
             yield pa.record_batch([*(batch[c].slice(k, 1) for c in names), *(pa.array(v, t) for v, t in values)], names=[*names, "states", "places", "words", "checksum"])
 
 
+@lean
 def _read_blocks(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.RecordBatch]:
     table = table.value
     for batch in batches:
