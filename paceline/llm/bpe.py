@@ -37,6 +37,8 @@ PIECES = regex.compile(r"\s*\S+|\s+")
 RECENT = regex.compile(r"[^\0-ԯ -⁯]")
 #: Pieces whose tokens a worker remembers.
 REMEMBERED = 200_000
+#: Pairs of tokens of which a worker remembers whether they may meet, and rows decoded at once.
+REMEMBERED_ARCS, DECODED_ROWS = 500_000, 256
 
 
 def byte_names() -> dict[str, int]:
@@ -74,7 +76,8 @@ class MergeAutomaton:
 
     def arc(self, state: int, token: int) -> bool:
         """Whether token may follow in a state, from the gadget that made the younger of the two."""
-        found = self.arcs.get((state, token))
+        pair = state << 32 | token
+        found = self.arcs.get(pair)
         if found is None:
             now, s, t = len(self.merged), state, token
             while found is None:
@@ -86,9 +89,9 @@ class MergeAutomaton:
                     now, t = self.born[t], self.parts[t][0]
                 else:
                     now, s = self.born[s] - 1, self.parts[s][1]
-            if len(self.arcs) >= 10 * REMEMBERED:
+            if len(self.arcs) >= REMEMBERED_ARCS:
                 self.arcs.clear()
-            self.arcs[state, token] = found
+            self.arcs[pair] = found
         return found
 
     def candidates(self, word: bytes, at: int) -> list[int]:
@@ -176,7 +179,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], spec) -> Iterator[pa.RecordBatch
 def _decoded(batches: Iterator[pa.RecordBatch], spec) -> Iterator[pa.RecordBatch]:
     labels, _ = token_labels(spec.value)
     labels = pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.large_binary())
-    for batch in batches:
+    for batch in (whole.slice(k, DECODED_ROWS) for whole in batches for k in range(0, whole.num_rows, DECODED_ROWS)):
         ids = batch["token_ids"]
         ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
         data, starts = text_bytes(labels.take(ids.flatten()))
