@@ -9,8 +9,8 @@ until the ranks cover `length` bytes; the others follow from these in one merge.
 Strings that repeat are then neighbours with equal prefixes.
 
 A full suffix array of the corpus would need several sorts of 16 bytes or more for
-each byte of text; this way only text that may repeat is sorted, each bucket in the
-memory of one task.
+each byte of text; this way only text that may repeat is sorted. A task sorts its bucket
+in parts of whole anchors, so its memory does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm.passages import stretches
-from paceline.llm.postings import POSTINGS, bucket_count, flat, held, lists, packed, shared_keys, starts_of_runs
-from paceline.llm.rolling import Rolling, anchors, byte_values, chunks, least_grams, remaining, text_bytes
+from paceline.llm.postings import SMALL_POSTINGS, bucket_count, compact, flat, held, lists, numbers, packed, shared_keys, starts_of_runs
+from paceline.llm.rolling import CHUNK_BYTES, Rolling, anchors, byte_values, chunks, least_grams, remaining, text_bytes
 from paceline.llm.tables import id_key, own_id, read_corpus_table
 
 #: Bytes in an anchor; shorter anchors are fewer but meet by chance more often.
 ANCHOR_BYTES = 16
+#: Bytes of text sorted at once, to the end of an anchor's stretches; larger parts leave the processor's cache.
+PART_BYTES = 1 << 17
 
-STRETCHES = "bucket int, size long, texts binary, lengths array<int>, which array<int>, ids array<long>, marks array<int>, starts array<int>"
+STRETCHES = "bucket int, size long, texts binary, lengths binary, which binary, ids binary, marks binary, starts binary"
 CLEANED = "id long, n_bytes long, repeats array<struct<start:long,stop:long>>, kept binary"
 
 
@@ -78,17 +80,21 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     count = n + 2
     key = lambda at, following: ahead[at] * count + following[at + 1]
     rest = np.arange(0, n, 3)
-    rest = rest[np.argsort(key(rest, rank))]
+    keys = key(rest, rank)
+    by_key = np.argsort(keys)
+    rest, keys = rest[by_key], keys[by_key]
     first, second = sample[order[order < len(ones)]], sample[order[order >= len(ones)]]
-    below = np.searchsorted(key(rest, rank), key(first, rank))
+    first_keys = key(first, rank)
+    below = np.searchsorted(keys, first_keys)
     merged = np.zeros(n + 1, np.int64)
     merged[first] = np.arange(1, len(first) + 1) + below
-    merged[rest] = np.arange(1, len(rest) + 1) + np.searchsorted(np.sort(key(first, rank)), key(rest, rank))
+    merged[rest] = np.arange(1, len(rest) + 1) + np.searchsorted(np.sort(first_keys), keys)
     place = np.empty(n, np.int64)
     place[sample[order]] = np.arange(len(order))
     place[first] += below
-    place[second] += np.searchsorted(np.sort(key(rest, merged)), key(second, merged))
-    place[rest] = merged[rest] - 1 + np.searchsorted(np.sort(key(second, merged)), key(rest, merged))
+    keys, second_keys = key(rest, merged), key(second, merged)
+    place[second] += np.searchsorted(np.sort(keys), second_keys)
+    place[rest] = merged[rest] - 1 + np.searchsorted(np.sort(second_keys), keys)
     return np.argsort(place, kind="stable")
 
 
@@ -108,7 +114,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], length: int, anchor: int, buckets:
         data, first = text_bytes(batch["text"])
         grams = Rolling(byte_values(data)).grams(anchor)
         at = anchors(grams, remaining(first), anchor, length)
-        yield packed(batch["id"].to_numpy(), np.searchsorted(first, at, "right") - 1, grams[at], buckets)
+        yield packed(batch["id"].to_numpy(), np.searchsorted(first, at, "right") - 1, grams[at], buckets, small=True)
 
 
 def _marks(rolling: Rolling, first: np.ndarray) -> np.ndarray:
@@ -142,57 +148,80 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int, anchor: int, buck
             own = one[slice(*np.searchsorted(bucket[one], [k, k + 1]))]
             places = order[slice(*np.searchsorted(bucket[order], [k, k + 1]))]
             texts, row = _pieces(data, starts[own], sizes[own]).tobytes(), rows[starts[places]]
-            values = [
-                (k, pa.int32()), (len(texts), pa.int64()), (pa.compress(texts, "zstd", asbytes=True), pa.binary()), (sizes[own], pa.list_(pa.int32())),
-                (which[places] - np.searchsorted(bucket[one], k), pa.list_(pa.int32())), (ids[row], pa.list_(pa.int64())),
-                (marks[row], pa.list_(pa.int32())), (starts[places] - first[row], pa.list_(pa.int32())),
-            ]
-            yield pa.record_batch([pa.array([value], kind) for value, kind in values], names=["bucket", "size", "texts", "lengths", "which", "ids", "marks", "starts"])
-
-
-def _repeats(bucket: pa.Table, length: int) -> pa.Table:
-    """Runs of strings that an earlier document has: for each document, a mark, a start and a stop for each run."""
-    texts = b"".join(pa.decompress(t, size, "zstd", asbytes=True) for t, size in zip(bucket["texts"].to_pylist(), bucket["size"].to_pylist()))
-    data, sizes, ids = np.frombuffer(texts, np.uint8), flat(bucket, "lengths"), flat(bucket, "ids")
-    before = np.cumsum([0, *(len(x) for x in bucket["lengths"])][:-1])
-    which = flat(bucket, "which") + np.repeat(before, [len(x) for x in bucket["which"]])
-    ends = np.cumsum(sizes)
-    _, one, same = np.unique(Rolling(byte_values(data)).stretch(ends - sizes, ends), return_index=True, return_inverse=True)
-    which, data, sizes = same[which], _pieces(data, (ends - sizes)[one], sizes[one]), sizes[one]
-
+            places = {"lengths": sizes[own], "which": which[places] - np.searchsorted(bucket[one], k), "ids": ids[row], "marks": marks[row], "starts": starts[places] - first[row]}
+            columns = [compact(v if name == "ids" else v.astype(np.int32), np.array([0])) for name, v in places.items()]
+            yield pa.record_batch(
+                [pa.array([k], pa.int32()), pa.array([len(texts)], pa.int64()), pa.array([pa.compress(texts, "zstd", asbytes=True)], pa.binary()), *columns],
+                names=["bucket", "size", "texts", *places],
+            )
+
+
+def _distinct(bucket: pa.Table, length: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """The distinct stretches of a bucket in the order of their anchors: bytes, sizes and anchors; and which of them each place has."""
+    lengths = [numbers(x) for x in bucket["lengths"].to_pylist()]
+    before = np.cumsum([0, *map(len, lengths)])
+    which = np.concatenate([numbers(x) + n for x, n in zip(bucket["which"].to_pylist(), before)])
+    rows, found = np.cumsum(bucket["size"].to_numpy()) // CHUNK_BYTES, []
+    cuts = [*starts_of_runs(rows), len(rows)]
+    for start, stop in zip(cuts, cuts[1:]):
+        part = bucket.slice(start, stop - start)
+        data = b"".join(pa.decompress(t, size, "zstd", asbytes=True) for t, size in zip(part["texts"].to_pylist(), part["size"].to_pylist()))
+        data, sizes = np.frombuffer(data, np.uint8), np.concatenate(lengths[start:stop]).astype(np.int64)
+        rolling, ends = Rolling(byte_values(data)), np.cumsum(sizes)
+        found.append((data, sizes, rolling.stretch(ends - sizes, ends), least_grams(rolling.grams(anchor), anchor, length)[ends - sizes]))
+    data, sizes, prints, chosen = map(np.concatenate, zip(*found))
+    _, one, same = np.unique(prints, return_index=True, return_inverse=True)
+    order = np.argsort(chosen[one], kind="stable")
+    one, place = one[order], np.argsort(order)
+    return _pieces(data, (np.cumsum(sizes) - sizes)[one], sizes[one]), sizes[one], chosen[one], place[same][which]
+
+
+def _least_owners(data: np.ndarray, sizes: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
+    """For each string of `length` bytes in some stretches, the least owner of a stretch that has it."""
     # One text with a zero after each stretch; every symbol of a stretch is above zero.
     starts = np.cumsum(sizes + 1) - sizes - 1
     text = np.zeros(len(data) + len(sizes) + length, np.int64)
     inside = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(len(data))
     text[inside] = data.astype(np.int64) + 1
-    strings = np.zeros(len(text), bool)
     windows = sizes - length + 1
-    strings[_pieces(np.arange(len(text)), starts, windows)] = True
+    at = _pieces(np.arange(len(text)), starts, windows)
+    strings = np.full(len(text), -1)
+    strings[at] = np.arange(len(at))
     order = suffix_order(text, length)
-    order = order[strings[order]]
+    order = order[strings[order] >= 0]
     padded = np.zeros(len(text), np.uint8)
     padded[inside] = data
-    groups = np.cumsum(np.append(True, ~same_prefix(padded, order, length))) - 1
+    groups = starts_of_runs(np.cumsum(np.append(True, ~same_prefix(padded, order, length))))
+    order, owners = strings[order], np.repeat(owner, windows)
+    least = np.empty(len(at), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(owners[order], groups), np.diff(np.append(groups, len(order))))
+    return least
 
-    # The least document of each stretch, then of each string, then back to every place.
+
+def _repeats(bucket: pa.Table, length: int, anchor: int) -> pa.Table:
+    """Runs of strings that an earlier document has: for each document, a mark, a start and a stop for each run."""
+    data, sizes, chosen, which = _distinct(bucket, length, anchor)
+    ids = flat(bucket, "ids")
     owner = np.full(len(sizes), np.iinfo(np.int64).max)
     np.minimum.at(owner, which, ids)
-    owners = np.zeros(len(text), np.int64)
-    owners[starts[0] :][: len(text)] = np.repeat(owner, np.diff(np.append(starts, len(text))))
-    least = np.full(groups[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, groups, owners[order])
-    owners[order] = least[groups]
+
+    # All places of a string have one anchor, so the stretches of different anchors are sorted apart.
+    ends = np.cumsum(sizes)
+    anchors_at = starts_of_runs(chosen)
+    cuts = [*anchors_at[starts_of_runs(ends[anchors_at] // PART_BYTES)], len(sizes)]
+    least = [_least_owners(data[ends[a] - sizes[a] : ends[b - 1]], sizes[a:b], owner[a:b], length) for a, b in zip(cuts, cuts[1:])]
+    least, windows = np.concatenate(least), sizes - length + 1
     counts = windows[which]
     place = np.repeat(np.arange(len(which)), counts)
     offset = np.arange(len(place)) - np.repeat(np.cumsum(counts) - counts, counts)
-    found = np.flatnonzero(owners[starts[which][place] + offset] < ids[place])
+    found = np.flatnonzero(least[(np.cumsum(windows) - windows)[which][place] + offset] < ids[place])
     if not len(found):
-        return pa.table({"id": pa.array([], pa.int64()), "keys": pa.array([], pa.list_(pa.int64()))})
+        return pa.table({"id": pa.array([], pa.int64()), "keys": pa.array([], pa.list_(pa.int32()))})
     place, at = place[found], flat(bucket, "starts")[place[found]] + offset[found]
     runs = starts_of_runs(place, at - np.arange(len(at)))
     stops = at[np.append(runs[1:], len(at)) - 1] + length
     place = place[runs]
-    triples = np.stack([flat(bucket, "marks")[place], at[runs], stops], axis=1)
+    triples = np.stack([flat(bucket, "marks")[place], at[runs], stops], axis=1).astype(np.int32)
     order = np.argsort(ids[place], kind="stable")
     own = starts_of_runs(ids[place][order])
     return pa.table({"id": ids[place][order][own], "keys": lists(triples[order].ravel(), 3 * own)})
@@ -234,9 +263,9 @@ def remove_repeated_strings(
         raise ValueError("an anchor is no longer than the strings to find")
     buckets = bucket_count(docs.sparkSession)
     texts = docs.select(id_key(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    seeds = texts.mapInArrow(partial(_seeds, length=length, anchor=anchor, buckets=buckets), POSTINGS)
+    seeds = texts.mapInArrow(partial(_seeds, length=length, anchor=anchor, buckets=buckets), SMALL_POSTINGS)
     near = texts.join(shared_keys(seeds), "id").mapInArrow(partial(_stretches, length=length, anchor=anchor, buckets=buckets), STRETCHES)
-    found = near.groupBy("bucket").applyInArrow(lambda bucket: _repeats(bucket, length), "id long, keys array<long>")
+    found = near.groupBy("bucket").applyInArrow(lambda bucket: _repeats(bucket, length, anchor), "id long, keys array<int>")
     found = found.groupBy("id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
     cleaned = texts.join(found, "id", "left").mapInArrow(_cleaned, CLEANED)
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["start"])

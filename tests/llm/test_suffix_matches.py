@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from paceline.llm import suffix_matches
 from paceline.llm.suffix_matches import remove_repeated_strings, suffix_order
 
 
@@ -62,3 +64,19 @@ def test_suffix_order(symbols):
 
 def test_empty_table(spark):
     assert remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_bucket_is_sorted_in_bounded_parts_of_compressed_text(monkeypatch):
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("abcdefgh") for _ in range(20_000)) for _ in range(60)]
+    docs = pa.record_batch({"id": pa.array(range(120), pa.int64()), "text": texts + texts})
+    seeds = pa.Table.from_batches(list(suffix_matches._seeds(iter([docs]), 50, 16, 1)))
+    keys = np.unique(suffix_matches.flat(seeds, "keys")).astype(np.int32)
+    assert seeds.nbytes < 6 * len(suffix_matches.flat(seeds, "keys"))
+    docs = docs.append_column("keys", pa.array([keys] * 120, pa.list_(pa.int32())))
+    bucket = pa.Table.from_batches(list(suffix_matches._stretches(iter([docs]), 50, 16, 1)))
+    sizes, order = [], suffix_matches.suffix_order
+    monkeypatch.setattr(suffix_matches, "suffix_order", lambda text, depth: sizes.append(len(text)) or order(text, depth))
+    found = suffix_matches._repeats(bucket, 50, 16)
+    assert set(found["id"].to_pylist()) == set(range(60, 120))
+    assert len(sizes) > 8 and max(sizes) < 2 * suffix_matches.PART_BYTES
