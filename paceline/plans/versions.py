@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline import schemas
@@ -19,6 +19,8 @@ PUBLISH_DELAY_DAYS = 2
 # How much two records of one run may differ.
 DURATION_TOL_S = 60
 DISTANCE_TOL_MILES = 0.1
+# Width of a cell of the grid on which duplicates are looked up, in tolerances.
+CELL = 8
 
 
 def run_version_history(feed: DataFrame) -> DataFrame:
@@ -85,28 +87,34 @@ def report_corrections(feed: DataFrame, publish_delay_days: int = PUBLISH_DELAY_
     return weeks.where(changed).select("athlete_id", "week_start", *values)
 
 
+def _cell(value: Column, tolerance: float) -> Column:
+    return F.floor(value / (CELL * tolerance))
+
+
+def with_reached_cells(rows: DataFrame, column: str, tolerance: float, cell: str) -> DataFrame:
+    """One row for each cell, of CELL tolerances, that holds values within the tolerance of a column."""
+    cells = F.sequence(_cell(F.col(column) - tolerance, tolerance), _cell(F.col(column) + tolerance, tolerance))
+    return rows.select("*", F.explode(cells).alias(cell))
+
+
 def duplicate_runs(
     entries: DataFrame, runs: DataFrame, duration_tol_s: int = DURATION_TOL_S, distance_tol_miles: float = DISTANCE_TOL_MILES
 ) -> DataFrame:
     """Typed entries and stored runs of the same athlete and day that differ by no more than both tolerances.
 
-    entries are accepted run entries. Durations and distances are laid on a grid whose
-    cells are as wide as the tolerances, so a match lies in the same cell or one beside
-    it. An entry looks into these nine cells only, which keeps an account that many people
-    share from comparing all its runs of a day.
+    entries are accepted run entries. Durations and distances are laid on a grid, and an
+    entry looks only into the cells that its tolerances reach. This keeps an account that
+    many people share from comparing all its runs of a day. Cells are CELL tolerances wide,
+    so most entries reach a single one and are not multiplied.
     """
-    # A little wider than the tolerance, so that rounding cannot put a match two cells away.
-    wide, long = distance_tol_miles * 1.01 + 1e-9, max(duration_tol_s, 1)
-
-    def cell(column: str, width: float):
-        return F.floor(F.col(column) / width)
+    # A little wider than the tolerance, so that rounding cannot leave a match out.
+    far, long = distance_tol_miles * 1.01 + 1e-9, max(duration_tol_s, 1)
 
-    near = F.array(*[F.lit(step) for step in (-1, 0, 1)])
     typed = entries.select("entry_id", "athlete_id", "activity_date", F.col("duration_s").alias("_duration"), F.col("distance_miles").alias("_distance"))
-    typed = typed.select("*", F.explode(near).alias("_a")).select("*", F.explode(near).alias("_b"))
-    typed = typed.select("*", (cell("_duration", long) + F.col("_a")).alias("_row"), (cell("_distance", wide) + F.col("_b")).alias("_column")).drop("_a", "_b")
+    typed = with_reached_cells(with_reached_cells(typed, "_duration", long, "_row"), "_distance", far, "_column")
     stored = valid_runs(runs).select(
-        "activity_id", "athlete_id", "activity_date", "duration_s", "distance_miles", cell("duration_s", long).alias("_row"), cell("distance_miles", wide).alias("_column")
+        "activity_id", "athlete_id", "activity_date", "duration_s", "distance_miles",
+        _cell(F.col("duration_s"), long).alias("_row"), _cell(F.col("distance_miles"), far).alias("_column"),
     )
     pairs = typed.join(stored, ["athlete_id", "activity_date", "_row", "_column"]).select(
         "entry_id",

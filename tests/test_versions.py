@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paceline import schemas
 from paceline.plans.history import latest_entries, runs_with_splits
 from paceline.plans.store import feed_import_tables, insert_runs_with_splits
-from paceline.plans.versions import duplicate_runs, outlier_runs, report_corrections, run_version_history
+from paceline.plans.versions import duplicate_runs, outlier_runs, report_corrections, run_version_history, with_reached_cells
 from paceline.sources.exchange import import_pushup_documents
 
 MONDAY = dt.datetime(2025, 6, 2)
@@ -159,3 +159,9 @@ def test_pushup_documents_are_loaded_or_quarantined(spark):
     tables = import_pushup_documents(texts)
     assert [tuple(r) for r in tables["pushups"].collect()] == [(3, dt.datetime(2025, 6, 7, 7), dt.date(2025, 6, 7), 20)] * 2
     assert {r.document: r.reject_reason for r in tables["quarantine"].collect()} == bad
+
+
+def test_looking_for_duplicates_hardly_multiplies_entries(spark):
+    entries = spark.range(2000).selectExpr("cast(id * 7 as int) as duration_s", "id * 0.013 as distance_miles")
+    reached = with_reached_cells(with_reached_cells(entries, "duration_s", 60, "row"), "distance_miles", 0.1, "column")
+    assert 2000 <= reached.count() < 2 * 2000
