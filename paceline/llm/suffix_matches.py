@@ -53,6 +53,15 @@ def _ranked(columns: list[np.ndarray]) -> np.ndarray:
     return ranks
 
 
+def _merged(before: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of two sorted sequences in their merger. before: for each item of the first, how many of the `count` others precede it.
+
+    Only items that are equal as far as they are sorted can disagree on that, and these may stand in any order.
+    """
+    before = np.maximum.accumulate(before) if len(before) else before
+    return np.arange(len(before)) + before, np.arange(count) + np.cumsum(np.bincount(before, minlength=count + 1))[:count]
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of a text in the order of their suffixes' first `depth` symbols at least.
 
@@ -83,19 +92,18 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     keys = key(rest, rank)
     by_key = np.argsort(keys)
     rest, keys = rest[by_key], keys[by_key]
-    first, second = sample[order[order < len(ones)]], sample[order[order >= len(ones)]]
-    first_keys = key(first, rank)
-    below = np.searchsorted(keys, first_keys)
+    first = order < len(ones)
+    sample = sample[order]
+    before = np.empty(len(order), np.int64)
+    before[first] = np.searchsorted(keys, key(sample[first], rank))
     merged = np.zeros(n + 1, np.int64)
-    merged[first] = np.arange(1, len(first) + 1) + below
-    merged[rest] = np.arange(1, len(rest) + 1) + np.searchsorted(np.sort(first_keys), keys)
-    place = np.empty(n, np.int64)
-    place[sample[order]] = np.arange(len(order))
-    place[first] += below
-    keys, second_keys = key(rest, merged), key(second, merged)
-    place[second] += np.searchsorted(np.sort(keys), second_keys)
-    place[rest] = merged[rest] - 1 + np.searchsorted(np.sort(second_keys), keys)
-    return np.argsort(place, kind="stable")
+    for place, at in zip(_merged(before[first], len(rest)), (sample[first], rest)):
+        merged[at] = place + 1
+    before[~first] = np.searchsorted(key(rest, merged), key(sample[~first], merged))
+    out = np.empty(n, np.int64)
+    for place, at in zip(_merged(before, len(rest)), (sample, rest)):
+        out[place] = at
+    return out
 
 
 def same_prefix(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -134,7 +142,10 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int, anchor: int, buck
         rolling, rows = Rolling(byte_values(data)), np.repeat(np.arange(len(first) - 1), np.diff(first))
         chosen = least_grams(rolling.grams(anchor), anchor, length)
         whole = np.flatnonzero(remaining(first)[: len(chosen)] >= length)
-        at = whole[held(rows[whole], chosen[whole], batch["keys"])]
+        # Neighbouring strings mostly choose the same anchor, which is looked up once.
+        runs = starts_of_runs(rows[whole], chosen[whole])
+        shared = held(rows[whole[runs]], chosen[whole[runs]], batch["keys"])
+        at = whole[np.repeat(shared, np.diff(np.append(runs, len(whole))))]
         if not len(at):
             continue
         runs = starts_of_runs(at - np.arange(len(at)), chosen[at], rows[at])

@@ -80,3 +80,14 @@ def test_a_bucket_is_sorted_in_bounded_parts_of_compressed_text(monkeypatch):
     found = suffix_matches._repeats(bucket, 50, 16)
     assert set(found["id"].to_pylist()) == set(range(60, 120))
     assert len(sizes) > 8 and max(sizes) < 2 * suffix_matches.PART_BYTES
+
+
+def test_suffixes_that_are_equal_as_far_as_they_are_sorted():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        depth, size, symbols = rng.integers(1, 30), rng.integers(1, 80), rng.integers(1, 4)
+        text = np.concatenate([rng.integers(1, symbols + 1, size), np.zeros(depth, np.int64)])
+        order = suffix_order(text, depth)
+        assert sorted(order) == list(range(len(text)))
+        beginnings = [tuple(text[i : i + depth]) for i in order if i < size]
+        assert beginnings == sorted(beginnings)
