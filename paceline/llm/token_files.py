@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.llm.postings import lists
+from paceline.llm.postings import compact, lists, numbers
 from paceline.llm.rolling import chunks
 from paceline.llm.tables import id_key, own_id, read_corpus_table, staged, tokenizer_file
-from paceline.llm.workers import lean, worker_cache
+from paceline.llm.workers import lean, return_memory, worker_cache
 from paceline.session import new_output_dir, path_join
 from paceline.sources.store import write_table
 
@@ -39,10 +39,13 @@ CHECKPOINT = 64
 SCALE = 20
 #: States lie in [2 ** 31, 2 ** 63) and move 32 bits at a time.
 LOW = 1 << 31
-#: Words whose ids a worker remembers, and words encoded at once.
-REMEMBERED, TOGETHER = 500_000, 10_000
+#: Words whose ids a worker remembers, and as many older ones; and words encoded at once.
+REMEMBERED, TOGETHER = 200_000, 500
+#: Stands between words that are encoded at once.
+MARK = "|"
 
-PLAIN = "shard int, block int, start long, docs array<long>, lengths array<int>, ids array<int>"
+#: Blocks before they are coded. Their ids are compressed, as Spark needs far more memory for long arrays.
+PLAIN = "shard int, block int, start long, docs array<long>, lengths array<int>, ids binary"
 BLOCKS = "shard int, block int, start long, docs array<long>, lengths array<int>, states array<binary>, places array<int>, words binary, checksum long"
 
 
@@ -107,19 +110,41 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.words = Tokenizer.from_str(spec), {"": b""}
+        self.tokenizer, self.words, self.older = Tokenizer.from_str(spec), {}, {}
+        self.mark = self.ids([MARK])[0]
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(coded.ids, np.int32).tobytes() for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def together(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, encoded as one text with marks between the words, which costs less than a text for each."""
+        if len(self.mark) == 4:
+            (coded,) = self.ids([f" {MARK} ".join(words)])
+            marks = (np.flatnonzero(np.frombuffer(coded, np.int32) == np.frombuffer(self.mark, np.int32)) * 4).tolist()
+            # Each mark between words gives its id, so there are more of them only if a word gives it too.
+            if len(marks) == len(words) - 1:
+                return [coded[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(coded)])]
+        return self.ids(words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit numbers; each new word is encoded once."""
+        """The ids of each text as 32-bit numbers. New words are encoded once, and words that have not come up for long are forgotten."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         found = set().union(*split)
         if len(self.words) + len(found) > REMEMBERED:
-            self.words = {"": b""}
-        missing = [word for word in found if word not in self.words]
-        for k in range(0, len(missing), TOGETHER):
-            some = missing[k : k + TOGETHER]
-            for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.words[word] = np.array(coded.ids, np.int32).tobytes()
+            self.words, self.older = {}, self.words
+        missing = []
+        for word in found.difference(self.words):
+            coded = self.older.get(word)
+            if coded is None:
+                missing.append(word)
+            else:
+                self.words[word] = coded
+        marked = [word for word in missing if MARK in word]
+        plain = [word for word in missing if MARK not in word]
+        for words, encode in ((marked, self.ids), (plain, self.together)):
+            for k in range(0, len(words), TOGETHER):
+                some = words[k : k + TOGETHER]
+                self.words.update(zip(some, encode(some)))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
@@ -136,7 +161,7 @@ def _plain_blocks(batches: Iterator[pa.RecordBatch], spec, end_id: int) -> Itera
     def row() -> pa.RecordBatch:
         lengths = np.array([len(p) // 4 for p in parts], np.int32)
         values = [pa.array([v], t) for v, t in ((shard, pa.int32()), (block, pa.int32()), (start, pa.int64()), (docs, pa.list_(pa.int64())))]
-        values += [lists(lengths, np.array([0])), lists(np.frombuffer(b"".join(parts), np.int32), np.array([0]))]
+        values += [lists(lengths, np.array([0])), compact(np.frombuffer(b"".join(parts), np.int32), np.array([0]))]
         return pa.record_batch(values, names=["shard", "block", "start", "docs", "lengths", "ids"])
 
     for batch in chunks(batches):
@@ -150,12 +175,14 @@ def _plain_blocks(batches: Iterator[pa.RecordBatch], spec, end_id: int) -> Itera
                 docs, parts, held, block, start = [], [], 0, block + 1, start + held
     if docs:
         yield row()
+    return_memory()
 
 
+@lean
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
-    for batch in batches:
-        more = np.bincount(batch["ids"].flatten().to_numpy(zero_copy_only=False), minlength=len(counts))
+    for ids in (block.as_py() for batch in batches for block in batch["ids"]):
+        more = np.bincount(numbers(ids), minlength=len(counts))
         more[: len(counts)] += counts
         counts = more
     used = np.flatnonzero(counts)
@@ -167,7 +194,7 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.Recor
     table = table.value
     for batch in batches:
         for k in range(batch.num_rows):
-            ids = batch["ids"][k].values.to_numpy()
+            ids = numbers(batch["ids"][k].as_py())
             states, places, words = encode_block(ids, table)
             values = [([states], pa.list_(pa.binary())), ([places], pa.list_(pa.int32())), ([words], pa.binary()), ([zlib.crc32(ids.astype("<u4").tobytes())], pa.int64())]
             names = ["shard", "block", "start", "docs", "lengths"]

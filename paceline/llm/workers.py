@@ -18,7 +18,7 @@ def worker_cache(make: Callable) -> Callable:
     return cached
 
 
-def _return_memory() -> None:
+def return_memory() -> None:
     """Give freed memory back to the system, where the C library can."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
@@ -33,8 +33,8 @@ def lean(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterato
     def run(*args, **named) -> Iterator[pa.RecordBatch]:
         for cached in _caches:
             cached.cache_clear()
-        _return_memory()
+        return_memory()
         yield from task(*args, **named)
-        _return_memory()
+        return_memory()
 
     return run

@@ -6,12 +6,15 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from paceline.llm import token_files
+from paceline.llm.postings import compact
 from paceline.llm.tables import tokenizer_file
-from paceline.llm.token_files import Frequencies, decode_block, encode_block, read_token_files, token_files_job, write_token_files
+from paceline.llm.token_files import Frequencies, WordEncoder, decode_block, encode_block, read_token_files, token_files_job, write_token_files
 
 
 def test_block_round_trip():
@@ -63,3 +66,44 @@ def test_places_and_checksums(spark, small_dir):
         ids = library.encode(row.text or "", add_special_tokens=False).ids + [2]
         assert tuple(found[row.doc_id]) == (row.doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+
+
+def vocabulary() -> str:
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 40)
+    encoder, asked = WordEncoder(vocabulary()), []
+    library = encoder.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    for k in range(30):
+        text = " ".join(["club", *(f"new{k}x{n}" for n in range(9))])
+        assert encoder.encode([text]) == [np.array(library.encode(text, add_special_tokens=False).ids, np.int32).tobytes()]
+        assert len(encoder.words) + len(encoder.older) <= 80
+    assert sum(text.split(" ").count("club") for text in asked) == 1
+
+
+def test_words_that_hold_the_mark():
+    encoder = WordEncoder(vocabulary())
+    texts = ["a | b || c|d", "|", "plain words  only", "", "<|endoftext|> x<|endoftext|>y |", "ｆｕｌｌ｜width \u0301 ΑΣ"]
+    expected = [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes() for text in texts]
+    assert encoder.encode(texts) == expected
+    # A word that gives the id of the mark without holding it.
+    encoder.mark = encoder.ids(["only"])[0]
+    assert encoder.together(["plain", "only", "words"]) == encoder.ids(["plain", "only", "words"])
+
+
+def test_counting_frees_the_encoder():
+    token_files.word_encoder(vocabulary())
+    ids = pa.record_batch([compact(np.array([3, 1, 3, 1, 3], np.int32), np.array([0, 3, 3]))], names=["ids"])
+    (counts,) = token_files._counted(iter([ids, ids]))
+    assert counts.to_pydict() == {"token": [1, 3], "count": [4, 6]}
+    assert token_files.word_encoder.cache_info().currsize == 0
