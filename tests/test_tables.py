@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from paceline import schemas
 from paceline.operators.feed import explode_feed_splits, normalize_feed
-from paceline.operators.upsert import assign_ids, insert_runs, upsert_runs, upsert_splits
+from paceline.operators.upsert import assign_ids, insert_runs, orphan_splits, upsert_runs, upsert_splits
+from paceline.sources.store import write_table
 
 LANDED = dt.datetime(2025, 6, 8, 1, 0)
 
@@ -83,6 +84,16 @@ def test_upserts_replace_wholly_and_never_delete(spark):
     assert again == merged
 
 
+def test_keys_of_written_tables_are_not_broadcast(spark, scratch, capsys):
+    runs = write_table(_runs(spark, [(1, 7, None, None, 1800, 3.0, *[None] * 11)]), f"{scratch}/runs")
+    splits = write_table(spark.createDataFrame([(1, 1, 500, 500, None, None)], schemas.SPLITS), f"{scratch}/splits")
+    batch = runs.withColumn("ingest_seq", F.lit(1))
+    for table in (upsert_runs(runs, runs), upsert_splits(splits, splits), insert_runs(batch, runs), *orphan_splits(splits, runs)):
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_insert_runs_refuses_duplicates(spark):
     t = dt.datetime(2025, 6, 1, 7)
     stored = _runs(spark, [(5, 7, t, t.date(), 1800, 3.0, None, None, None, None, None, None, None, None, None, None, None)])
